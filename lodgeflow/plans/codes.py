@@ -8,22 +8,28 @@ from lodgeflow.operators import codes
 from lodgeflow.sources.tables import read_table
 
 
-def exclude_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both code lists without blocked country/region codes and the junk market code."""
+def exclude_codes(spark: SparkSession, tables_dir: str, lists_dir: str | None = None) -> DataFrame:
+    """Both code lists without blocked country/region codes and the junk market code.
+
+    ``lists_dir`` reads the lists from another folder (for example freshly ingested ones).
+    """
+    src = lists_dir or tables_dir
     return codes.exclude_codes(
-        read_table(spark, tables_dir, "destination_codes"),
-        read_table(spark, tables_dir, "market_codes"),
+        read_table(spark, src, "destination_codes"),
+        read_table(spark, src, "market_codes"),
     )
 
 
-def last_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def last_per_key(spark: SparkSession, tables_dir: str, lists_dir: str | None = None) -> DataFrame:
     """The effective code lists: one label per code, the last one listed."""
-    return codes.last_per_key(exclude_codes(spark, tables_dir))
+    return codes.last_per_key(exclude_codes(spark, tables_dir, lists_dir))
 
 
-def effective_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def effective_lookups(
+    spark: SparkSession, tables_dir: str, lists_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """``(destinations, markets)`` as ``(code, label)`` dimensions."""
-    eff = last_per_key(spark, tables_dir)
+    eff = last_per_key(spark, tables_dir, lists_dir)
     return codes.lookup(eff, codes.DESTINATION), codes.lookup(eff, codes.MARKET)
 
 

@@ -19,8 +19,13 @@ def known_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codes.known_codes(raw_counts(spark, tables_dir), dest, mkt)
 
 
-def decode_rows(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    dest, mkt = effective_lookups(spark, tables_dir)
+def decode_rows(
+    spark: SparkSession,
+    tables_dir: str,
+    rows: DataFrame | None = None,
+    lists_dir: str | None = None,
+) -> DataFrame:
+    dest, mkt = effective_lookups(spark, tables_dir, lists_dir)
     rows = raw_counts(spark, tables_dir) if rows is None else rows
     return codes.decode_labels(rows, dest, mkt)
 
@@ -114,9 +119,14 @@ def label_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.label_annual(append_totals(spark, tables_dir))
 
 
-def build_facts(spark: SparkSession, tables_dir: str, rows: DataFrame | None = None) -> DataFrame:
+def build_facts(
+    spark: SparkSession,
+    tables_dir: str,
+    rows: DataFrame | None = None,
+    lists_dir: str | None = None,
+) -> DataFrame:
     """Reporting facts from the whole landed extract (or from ``rows``), fused into one shuffle."""
-    return series.build_facts(decode_rows(spark, tables_dir, rows))
+    return series.build_facts(decode_rows(spark, tables_dir, rows, lists_dir))
 
 
 def dropped_series(spark: SparkSession, tables_dir: str) -> DataFrame:
