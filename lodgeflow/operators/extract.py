@@ -23,7 +23,8 @@ def latest_raw_rows(raw: DataFrame) -> DataFrame:
     the landing time, then de-duplicated (repeats collapse map-side before the shuffle).
     """
     latest = raw.groupBy(*PAIR).agg(F.max("landed_at").alias("landed_at"))
-    return raw.join(latest, PAIR + ["landed_at"], "left_semi").distinct()
+    current = raw.join(latest, PAIR + ["landed_at"], "left_semi")
+    return current.select(*raw.columns).distinct()
 
 
 def _landing_pairs(raw: DataFrame) -> DataFrame:

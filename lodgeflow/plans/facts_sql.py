@@ -26,18 +26,20 @@ dest AS (SELECT code, label FROM effective WHERE list_kind = 'destination'),
 mkt AS (SELECT code, label FROM effective WHERE list_kind = 'market')
 """
 
-FACT_STEPS_SQL = (
+RAW_SOURCE = "__raw__"
+
+FACT_STEPS_TEMPLATE = (
     "WITH "
     + CODE_LISTS_SQL
     + r""",
 known AS (
-  SELECT r.* FROM raw_counts r
+  SELECT r.* FROM __raw__ r
   WHERE r.destination IN (SELECT code FROM dest) AND r.market IN (SELECT code FROM mkt)
 ),
 decoded AS (
   SELECT d.label AS destination, r.definition, m.label AS market, r.year, r.month, r.value,
          r.extract_id, r.landed_at
-  FROM raw_counts r JOIN dest d ON r.destination = d.code JOIN mkt m ON r.market = m.code
+  FROM __raw__ r JOIN dest d ON r.destination = d.code JOIN mkt m ON r.market = m.code
 ),
 dated AS (
   SELECT destination, definition, market, CAST(year AS BIGINT) AS year,
@@ -146,6 +148,17 @@ built AS (
 )
 
 
+def fact_steps_sql(raw: str = "raw_counts", before: str = "") -> str:
+    """The step CTEs over extract rows named ``raw``; ``before`` adds CTEs ahead of them."""
+    text = FACT_STEPS_TEMPLATE.replace(RAW_SOURCE, raw)
+    if before:
+        text = "WITH " + before.strip().rstrip(",") + ",\n" + text[len("WITH "):]
+    return text
+
+
+FACT_STEPS_SQL = fact_steps_sql()
+
+
 def _select(cols: str, source: str) -> str:
     return f"{FACT_STEPS_SQL}SELECT {cols} FROM {source}"
 
