@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.session import bounded_broadcast
-
 LOCATION = ["country", "latitude", "longitude"]
 
 
 def geo_lookup(facts: DataFrame, geo: DataFrame) -> DataFrame:
     """Every fact row with its cached country and coordinates (NULL when not cached)."""
-    return facts.join(bounded_broadcast(geo.select("destination", *LOCATION)), "destination", "left").select(
-        *facts.columns, *LOCATION
-    )
+    places = geo.select("destination", *LOCATION)
+    return facts.join(places, "destination", "left").select(*facts.columns, *LOCATION)
 
 
 def geo_misses(facts: DataFrame, geo: DataFrame) -> DataFrame:
@@ -66,14 +63,14 @@ def geo_cache_upsert(geo: DataFrame, resolved: DataFrame) -> DataFrame:
 def geo_backfill(facts: DataFrame, geo: DataFrame, resolved: DataFrame) -> DataFrame:
     """Facts with locations: the fresh lookup value where not NULL, else the old cached value.
 
-    Both sides are one row per destination (bounded by the number of destinations), so they are
-    combined first and broadcast once when small enough.
+    Both location sources hold one row per destination, so they are combined first and joined
+    to the facts once (broadcast by the planner while the combined table is small).
     """
     old = geo.select("destination", *[F.col(c).alias(f"_old_{c}") for c in LOCATION])
     new = resolved.select("destination", *[F.col(c).alias(f"_new_{c}") for c in LOCATION])
     places = old.join(new, "destination", "full").select(
         "destination", *[F.coalesce(f"_new_{c}", f"_old_{c}").alias(c) for c in LOCATION]
     )
-    return facts.join(bounded_broadcast(places), "destination", "left").select(
+    return facts.join(places, "destination", "left").select(
         *facts.columns, *LOCATION
     )

@@ -229,18 +229,54 @@ def build_facts_stepwise(decoded: DataFrame) -> DataFrame:
     return label_annual(append_totals(tiered, totals))
 
 
-def build_facts(
+class FactParts:
+    """The fused fact build, exposed by stage so each stage's output shares the one plan.
+
+    ``rows`` are the surviving fact rows of non-NULL series keys (valid monthly rows and fallback
+    annual rows) joined to their series verdict: ``annual``, ``mask`` (months present),
+    ``total`` (series sum) and ``city_category``. ``verdict`` is the per-series table itself.
+    """
+
+    def __init__(self, rows: DataFrame, verdict: DataFrame, premier: DataFrame):
+        self.rows = rows
+        self.verdict = verdict
+        self.premier = premier
+
+    def seasoned(self) -> DataFrame:
+        """Rows with their season (NULL for month 13), as the season step defines them."""
+        return self.rows.withColumn(
+            "season", season_of("month", "mask")
+        ).select(*TIERED_COLUMNS)
+
+    def four_seasons(self) -> DataFrame:
+        return self.rows.filter(full_mask("mask")).withColumn(
+            "season", season_of("month", "mask")
+        ).select(*TIERED_COLUMNS)
+
+    def totals(self) -> DataFrame:
+        full = self.verdict.filter(~F.col("annual") & full_mask("mask"))
+        return _total_rows(full.select(*K, "city_category", F.col("total").alias("value")))
+
+    def appended(self) -> DataFrame:
+        return self.seasoned().unionByName(self.totals())
+
+    def built(self) -> DataFrame:
+        return label_annual(self.appended())
+
+
+def fact_parts(
     decoded: DataFrame,
     threshold: int = PREMIER_THRESHOLD,
     total_market: str = TOTAL_MARKET,
-) -> DataFrame:
-    """Reporting facts from decoded extract rows, in one shuffle of the rows.
+) -> FactParts:
+    """The fact build over decoded extract rows, planned to shuffle the rows only once.
 
     1. Each row is typed once: monthly rows keep a positive value truncated to bigint, annual rows
-       a strict integer.
-    2. One partial aggregation per (series key, grain) yields the month mask and the value sum.
+       a strict integer; rows without a full series key are dropped.
+    2. One partial aggregation per (series key, grain) yields the month mask and the value sum;
+       repeated rows of a hot series collapse map-side.
     3. From that small table alone come the gap rule, the annual fallback (destinations without a
-       valid monthly series), the tier and the full-year totals -- a per-series verdict.
+       valid monthly series), the tier and the full-year totals: a per-series verdict.
     4. The rows are joined once to the verdict; seasons follow from the mask.
     """
     valid_period = valid_year("year") & valid_month("month")
@@ -274,33 +310,32 @@ def build_facts(
     covered = monthly.select("destination").distinct()
     annual = stats.filter(F.col("annual")).join(covered, "destination", "left_anti")
     series = monthly.unionByName(annual.withColumn("mask", F.lit(None).cast("bigint")))
-    premier = (
-        series.filter((F.col("market") == total_market) & (F.col("total") >= threshold))
-        .select(*TIER_KEY)
-        .distinct()
-        .withColumn("_premier", F.lit(True))
-    )
+    premier = series.filter((F.col("market") == total_market) & (F.col("total") >= threshold))
+    flags = premier.select(*TIER_KEY).distinct().withColumn("_premier", F.lit(True))
     category = F.when(F.col("_premier"), F.lit(PREMIER_CATEGORY)).otherwise(F.lit(SECOND_CATEGORY))
-    verdict = series.join(premier, TIER_KEY, "left").select(
+    verdict = series.join(flags, TIER_KEY, "left").select(
         *K, "annual", "mask", "total", category.alias("city_category")
     )
-
-    season = F.when(F.col("annual"), F.lit(FULL_YEAR_SEASON)).otherwise(season_of("month", "mask"))
-    facts = rows.join(verdict, K + ["annual"], "inner").select(
-        *K[:3],
-        "year",
+    joined = rows.join(verdict, K + ["annual"], "inner").select(
+        *K,
         "month",
         "value",
         period_date_expr("year", "month").alias("date"),
-        season.alias("season"),
+        "annual",
+        "mask",
+        "total",
         "city_category",
     )
-    totals = _total_rows(
-        verdict.filter(~F.col("annual") & full_mask("mask")).select(
-            *K, "city_category", F.col("total").alias("value")
-        )
-    )
-    return facts.unionByName(totals)
+    return FactParts(joined, verdict, premier.select(*TIER_KEY, "total"))
+
+
+def build_facts(
+    decoded: DataFrame,
+    threshold: int = PREMIER_THRESHOLD,
+    total_market: str = TOTAL_MARKET,
+) -> DataFrame:
+    """Reporting facts from decoded extract rows (see ``fact_parts`` for the plan)."""
+    return fact_parts(decoded, threshold, total_market).built()
 
 
 __all__ = [
@@ -309,6 +344,7 @@ __all__ = [
     "attach_category",
     "build_facts",
     "build_facts_stepwise",
+    "fact_parts",
     "coerce_types",
     "complete_seasons",
     "contiguous_months",

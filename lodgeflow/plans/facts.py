@@ -82,41 +82,43 @@ def union_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.union_grains(valid, series.annual_fallback(split, valid))
 
 
+def _parts(spark: SparkSession, tables_dir: str) -> series.FactParts:
+    return series.fact_parts(decode_rows(spark, tables_dir))
+
+
 def complete_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with a season where the series holds all three of its months."""
-    return series.complete_seasons(union_grains(spark, tables_dir))
+    return _parts(spark, tables_dir).seasoned().drop("city_category")
 
 
 def premier_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destination, definition and year whose total-market series reaches the threshold."""
-    return series.premier_totals(complete_seasons(spark, tables_dir))
+    return _parts(spark, tables_dir).premier
 
 
 def attach_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasoned fact rows with their city tier."""
-    seasoned = complete_seasons(spark, tables_dir)
-    return series.attach_category(seasoned, series.premier_totals(seasoned))
+    return _parts(spark, tables_dir).seasoned()
 
 
 def four_season_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tiered rows of series that hold all four seasons."""
-    return series.four_season_series(attach_category(spark, tables_dir))
+    return _parts(spark, tables_dir).four_seasons()
 
 
 def full_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-99 totals of four-season series."""
-    return series.full_year_totals(four_season_series(spark, tables_dir))
+    return _parts(spark, tables_dir).totals()
 
 
 def append_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tiered rows plus month-99 totals."""
-    tiered = attach_category(spark, tables_dir)
-    return series.append_totals(tiered, series.full_year_totals(series.four_season_series(tiered)))
+    return _parts(spark, tables_dir).appended()
 
 
 def label_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The built fact set, step by step: annual rows labelled ``Full year``."""
-    return series.label_annual(append_totals(spark, tables_dir))
+    """The built fact set: annual rows labelled ``Full year``."""
+    return _parts(spark, tables_dir).built()
 
 
 def build_facts(

@@ -44,14 +44,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
-    Dimensions such as the destination code list grow with the data, so the bound is checked at
-    run time with a cheap limited count; above it, the plan keeps a shuffle join.
+    The check is an action (a limited count), so it is meant for dimensions computed once per
+    job. Joins to dimensions that grow with the data are otherwise left unhinted: the planner
+    broadcasts a side whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
+    adaptive execution re-checks the measured size at run time, and larger sides keep a
+    sort-merge join.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
+def fixed_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast a dimension whose size is fixed by the domain (such as the market list)."""
+    return F.broadcast(df)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, creating the work folder default when it is unset."""
     work_dir(spark)
