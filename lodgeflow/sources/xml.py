@@ -102,9 +102,7 @@ def fact_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
     value_list = F.transform(
         F.col("r.value"),
-        lambda v: F.struct(
-            _blank_to_null(v["_month"]).alias("month"), _blank_to_null(v["_VALUE"]).alias("value")
-        ),
+        lambda v: F.struct(v["_month"].alias("month"), _blank_to_null(v["_VALUE"]).alias("value")),
     )
     return exploded.select(
         "reply_id",
@@ -143,7 +141,7 @@ def unnest_periods(records: DataFrame, keep: list[str] | None = None) -> DataFra
                 v["value"].alias("value"),
             ),
         ),
-        lambda e: e["month"].isNotNull(),
+        lambda e: e["month"].isNotNull() & (e["month"] != ""),
     )
     periods = F.concat(F.array(annual), dated)
     return records.select(
