@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.constants import ANNUAL_MONTH, FULL_YEAR_MONTH, POPULATION_LABELS, SEASONS, TOTAL_MARKET
+from lodgeflow.constants import (
+    ANNUAL_MONTH,
+    FULL_YEAR_MONTH,
+    POPULATION_LABELS,
+    PREMIER_CATEGORY,
+    SEASONS,
+    SECOND_CATEGORY,
+    TOTAL_MARKET,
+)
 
 SERIES = ["destination", "definition", "market", "year"]
 
@@ -82,3 +90,46 @@ def tier_counts(facts: DataFrame) -> DataFrame:
     return facts.groupBy("year", "definition", "city_category").agg(
         F.count_distinct("destination").alias("destinations")
     )
+
+
+def tier_changes(facts: DataFrame) -> DataFrame:
+    """Destinations and definitions whose city tier differs from the year before.
+
+    A year's tier is premier when any stored row of that destination, definition and year
+    says so. Only consecutive stored years are compared.
+    """
+    key = ["destination", "definition", "year"]
+    tiers = facts.groupBy(*key).agg(
+        F.max(F.col("city_category") == PREMIER_CATEGORY).alias("_premier")
+    ).select(
+        *key,
+        F.when(F.col("_premier"), F.lit(PREMIER_CATEGORY))
+        .otherwise(F.lit(SECOND_CATEGORY))
+        .alias("city_category"),
+    )
+    prev = tiers.select(
+        "destination", "definition", (F.col("year") + 1).alias("year"),
+        F.col("city_category").alias("previous_category"),
+    )
+    return tiers.join(prev, key).filter(
+        F.col("city_category") != F.col("previous_category")
+    ).select(*key, "previous_category", "city_category")
+
+
+def seasonal_shares(facts: DataFrame, total_market: str = TOTAL_MARKET) -> DataFrame:
+    """Each complete season's share of the full-year total-market figure.
+
+    Uses total-market series that have a computed full-year row (month 99); exact repeated
+    rows count once.
+    """
+    key = ["destination", "definition", "year"]
+    rows = facts.distinct().filter(F.col("market") == total_market)
+    names = [name for name, _ in SEASONS]
+    seasons = rows.filter(F.col("month").between(1, 12) & F.col("season").isin(names)).groupBy(
+        *key, "season"
+    ).agg(F.sum("value").alias("value"))
+    full = rows.filter(F.col("month") == FULL_YEAR_MONTH).groupBy(*key).agg(
+        F.sum("value").alias("full_year")
+    )
+    share = F.when(F.col("full_year") > 0, F.col("value") / F.col("full_year"))
+    return seasons.join(full, key).select(*key, "season", "value", "full_year", share.alias("share"))

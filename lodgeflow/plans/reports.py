@@ -37,3 +37,13 @@ def season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored destinations per year in each city tier."""
     return reports.tier_counts(_facts(spark, tables_dir))
+
+
+def tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored destinations whose city tier changed from the previous year."""
+    return reports.tier_changes(_facts(spark, tables_dir))
+
+
+def seasonal_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each complete season's share of the stored full-year total-market figure."""
+    return reports.seasonal_shares(_facts(spark, tables_dir))

@@ -54,3 +54,32 @@ TIER_COUNTS_SQL = """
 SELECT year, definition, city_category, count(DISTINCT destination) AS destinations
 FROM facts_history GROUP BY year, definition, city_category
 """
+
+TIER_CHANGES_SQL = """
+WITH tiers AS (
+  SELECT destination, definition, year,
+         CASE WHEN bool_or(city_category = 'Premier League City') THEN 'Premier League City'
+              ELSE 'Second Division City' END AS city_category
+  FROM facts_history GROUP BY destination, definition, year
+)
+SELECT c.destination, c.definition, c.year, p.city_category AS previous_category, c.city_category
+FROM tiers c JOIN tiers p
+  ON p.destination = c.destination AND p.definition = c.definition AND p.year = c.year - 1
+WHERE c.city_category <> p.city_category
+"""
+
+SEASONAL_SHARES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM facts_history WHERE market = 'Total foreign and domestic'),
+s AS (
+  SELECT destination, definition, year, season, CAST(sum(value) AS BIGINT) AS value FROM f
+  WHERE month BETWEEN 1 AND 12 AND season IN ('Winter', 'Spring', 'Summer', 'Fall')
+  GROUP BY destination, definition, year, season
+),
+y AS (
+  SELECT destination, definition, year, CAST(sum(value) AS BIGINT) AS full_year FROM f
+  WHERE month = 99 GROUP BY destination, definition, year
+)
+SELECT s.destination, s.definition, s.year, s.season, s.value, y.full_year,
+       CASE WHEN y.full_year > 0 THEN s.value / y.full_year END AS share
+FROM s JOIN y USING (destination, definition, year)
+"""

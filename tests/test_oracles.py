@@ -81,6 +81,8 @@ CASES = [
     (reports.market_shares, reports_sql.MARKET_SHARES_SQL),
     (reports.season_totals, reports_sql.SEASON_TOTALS_SQL),
     (reports.tier_counts, reports_sql.TIER_COUNTS_SQL),
+    (reports.tier_changes, reports_sql.TIER_CHANGES_SQL),
+    (reports.seasonal_shares, reports_sql.SEASONAL_SHARES_SQL),
 ]
 
 
