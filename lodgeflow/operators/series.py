@@ -13,7 +13,7 @@ plan that shuffles the extract rows only once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.constants import (
@@ -276,7 +276,8 @@ def fact_parts(
     2. One partial aggregation per (series key, grain) yields the month mask and the value sum;
        repeated rows of a hot series collapse map-side.
     3. From that small table alone come the gap rule, the annual fallback (destinations without a
-       valid monthly series), the tier and the full-year totals: a per-series verdict.
+       valid monthly series), the tier and the full-year totals: a per-series verdict, computed
+       with windows over series rows (bounded per destination by the domain, not the data).
     4. The rows are joined once to the verdict; seasons follow from the mask.
     """
     valid_period = valid_year("year") & valid_month("month")
@@ -306,15 +307,28 @@ def fact_parts(
     stats = rows.groupBy(*K, "annual").agg(
         F.bit_or(month_bit("month")).alias("mask"), F.sum("value").alias("total")
     )
-    monthly = stats.filter(~F.col("annual") & is_contiguous_mask("mask"))
-    covered = monthly.select("destination").distinct()
-    annual = stats.filter(F.col("annual")).join(covered, "destination", "left_anti")
-    series = monthly.unionByName(annual.withColumn("mask", F.lit(None).cast("bigint")))
-    premier = series.filter((F.col("market") == total_market) & (F.col("total") >= threshold))
-    flags = premier.select(*TIER_KEY).distinct().withColumn("_premier", F.lit(True))
-    category = F.when(F.col("_premier"), F.lit(PREMIER_CATEGORY)).otherwise(F.lit(SECOND_CATEGORY))
-    verdict = series.join(flags, TIER_KEY, "left").select(
-        *K, "annual", "mask", "total", category.alias("city_category")
+    # The verdict is derived from the aggregated table alone: one row per series, so a
+    # destination's window holds at most markets x definitions x years rows however large the
+    # destination is. Flags are computed with windows instead of filters, which keeps the one
+    # aggregation shared by every rule (a filter on a grouping column would be pushed below it
+    # and plan the aggregation once per rule).
+    valid_monthly = ~F.col("annual") & is_contiguous_mask("mask")
+    covered = F.max(valid_monthly).over(Window.partitionBy("destination"))
+    kept = stats.withColumn(
+        "_keep", F.when(F.col("annual"), ~covered).otherwise(valid_monthly)
+    ).filter(F.col("_keep"))
+    qualifies = (F.col("market") == total_market) & (F.col("total") >= threshold)
+    premier_flag = F.max(qualifies).over(Window.partitionBy(*TIER_KEY))
+    category = F.when(premier_flag, F.lit(PREMIER_CATEGORY)).otherwise(F.lit(SECOND_CATEGORY))
+    verdict = kept.select(
+        *K,
+        "annual",
+        F.when(~F.col("annual"), F.col("mask")).alias("mask"),
+        "total",
+        category.alias("city_category"),
+    )
+    premier = verdict.filter(
+        (F.col("market") == total_market) & (F.col("total") >= threshold)
     )
     joined = rows.join(verdict, K + ["annual"], "inner").select(
         *K,

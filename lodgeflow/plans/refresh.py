@@ -18,19 +18,13 @@ from lodgeflow.operators import extract, geo, merge
 from lodgeflow.plans import facts as fact_jobs
 from lodgeflow.plans import population as population_jobs
 from lodgeflow.plans.replies import as_raw_counts, ingest_code_lists, ingest_fact_replies
-from lodgeflow.session import run_dir
+from lodgeflow.session import run_dir, stage
 from lodgeflow.sources import sinks
 from lodgeflow.sources.tables import read_table, scan_geo_cache, table_path
 
 FACT_COLUMNS = [f.name for f in schemas.FACTS.fields]
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back (lineage cut at a durable table)."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def refreshed_facts(
     spark: SparkSession,
     tables_dir: str,
@@ -41,13 +35,15 @@ def refreshed_facts(
     """``(source, built, misses, new_cache)`` of a refresh over the latest landings.
 
     ``source`` is the built facts with locations; ``new_cache`` is the coordinate cache after
-    this run's lookups; ``misses`` lists the destinations that were looked up.
+    this run's lookups; ``misses`` lists the destinations that were looked up. The latest
+    landings and the built facts are each read by several steps, so both are staged under
+    ``stage_dir`` (a fresh work folder by default).
     """
     raw = read_table(spark, tables_dir, "raw_counts") if raw is None else raw
-    latest = extract.latest_raw_rows(raw)
+    stage_dir = stage_dir or run_dir(spark, "stage/refresh")
+    latest = stage(spark, extract.latest_raw_rows(raw), "latest", f"{stage_dir}/latest_rows")
     built = fact_jobs.build_facts(spark, tables_dir, latest, lists_dir)
-    if stage_dir is not None:
-        built = _stage(spark, built, f"{stage_dir}/built_facts")
+    built = stage(spark, built, "built", f"{stage_dir}/built_facts")
     cache = scan_geo_cache(spark, tables_dir)
     misses = geo.geo_misses(built, cache)
     resolved = geo.resolve_places(

@@ -64,3 +64,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, creating the work folder default when it is unset."""
     work_dir(spark)
     return spark.sparkContext.getCheckpointDir()
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to the work folder (or ``path``) and return it read back.
+
+    Used for intermediates that several later steps read: the written table is durable (an
+    executor loss does not recompute it), cuts the lineage, and is split into many files, so
+    the readers scan it in parallel.
+    """
+    target = path or run_dir(spark, f"stage/{label}")
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
