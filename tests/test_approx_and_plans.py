@@ -66,10 +66,26 @@ def test_no_python_evaluation_in_plans(spark, sf0001, job):
         assert node not in plan
 
 
-def test_fact_build_has_no_window_and_broadcasts_markets(spark, sf0001):
+def _depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-"))
+
+
+def test_fact_build_windows_only_over_aggregated_series(spark, sf0001):
+    """Windows may only read the per-series aggregate, never the extract rows themselves."""
     df = facts.build_facts(spark, sf0001)
+    lines = df._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    windows = [i for i, line in enumerate(lines) if line.lstrip(" :+-").startswith("Window ")]
+    assert windows
+    for i in windows:
+        depth = _depth(lines[i])
+        below = []
+        for line in lines[i + 1:]:
+            if line.strip() and _depth(line) <= depth:
+                break
+            below.append(line.lstrip(" :+-"))
+        first = next(x for x in below if x.startswith(("Aggregate", "Relation")))
+        assert first.startswith("Aggregate"), first
     plan = _plan(df)
-    assert "Window" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
