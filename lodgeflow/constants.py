@@ -55,5 +55,3 @@ POPULATION_CITY = "POP"
 POPULATION_SURROUNDINGS = "POPS"
 POPULATION_LABELS = ("Bed nights - preferred definition", "Arrivals - preferred definition")
 
-# Upper bound on rows of a dimension that may be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000

@@ -233,13 +233,13 @@ class FactParts:
     """The fused fact build, exposed by stage so each stage's output shares the one plan.
 
     ``rows`` are the surviving fact rows of non-NULL series keys (valid monthly rows and fallback
-    annual rows) joined to their series verdict: ``annual``, ``mask`` (months present),
-    ``total`` (series sum) and ``city_category``. ``verdict`` is the per-series table itself.
+    annual rows) joined to their series outcome: ``annual``, ``mask`` (months present),
+    ``total`` (series sum) and ``city_category``. ``outcome`` is the per-series table itself.
     """
 
-    def __init__(self, rows: DataFrame, verdict: DataFrame, premier: DataFrame):
+    def __init__(self, rows: DataFrame, outcome: DataFrame, premier: DataFrame):
         self.rows = rows
-        self.verdict = verdict
+        self.outcome = outcome
         self.premier = premier
 
     def seasoned(self) -> DataFrame:
@@ -254,7 +254,7 @@ class FactParts:
         ).select(*TIERED_COLUMNS)
 
     def totals(self) -> DataFrame:
-        full = self.verdict.filter(~F.col("annual") & full_mask("mask"))
+        full = self.outcome.filter(~F.col("annual") & full_mask("mask"))
         return _total_rows(full.select(*K, "city_category", F.col("total").alias("value")))
 
     def appended(self) -> DataFrame:
@@ -276,9 +276,9 @@ def fact_parts(
     2. One partial aggregation per (series key, grain) yields the month mask and the value sum;
        repeated rows of a hot series collapse map-side.
     3. From that small table alone come the gap rule, the annual fallback (destinations without a
-       valid monthly series), the tier and the full-year totals: a per-series verdict, computed
+       valid monthly series), the tier and the full-year totals: a per-series outcome, computed
        with windows over series rows (bounded per destination by the domain, not the data).
-    4. The rows are joined once to the verdict; seasons follow from the mask.
+    4. The rows are joined once to the outcome; seasons follow from the mask.
     """
     valid_period = valid_year("year") & valid_month("month")
     base = decoded.filter(valid_period).select(
@@ -307,7 +307,7 @@ def fact_parts(
     stats = rows.groupBy(*K, "annual").agg(
         F.bit_or(month_bit("month")).alias("mask"), F.sum("value").alias("total")
     )
-    # The verdict is derived from the aggregated table alone: one row per series, so a
+    # The outcome is derived from the aggregated table alone: one row per series, so a
     # destination's window holds at most markets x definitions x years rows however large the
     # destination is. Flags are computed with windows instead of filters, which keeps the one
     # aggregation shared by every rule (a filter on a grouping column would be pushed below it
@@ -320,17 +320,17 @@ def fact_parts(
     qualifies = (F.col("market") == total_market) & (F.col("total") >= threshold)
     premier_flag = F.max(qualifies).over(Window.partitionBy(*TIER_KEY))
     category = F.when(premier_flag, F.lit(PREMIER_CATEGORY)).otherwise(F.lit(SECOND_CATEGORY))
-    verdict = kept.select(
+    outcome = kept.select(
         *K,
         "annual",
         F.when(~F.col("annual"), F.col("mask")).alias("mask"),
         "total",
         category.alias("city_category"),
     )
-    premier = verdict.filter(
+    premier = outcome.filter(
         (F.col("market") == total_market) & (F.col("total") >= threshold)
     )
-    joined = rows.join(verdict, K + ["annual"], "inner").select(
+    joined = rows.join(outcome, K + ["annual"], "inner").select(
         *K,
         "month",
         "value",
@@ -340,7 +340,7 @@ def fact_parts(
         "total",
         "city_category",
     )
-    return FactParts(joined, verdict, premier.select(*TIER_KEY, "total"))
+    return FactParts(joined, outcome, premier.select(*TIER_KEY, "total"))
 
 
 def build_facts(

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder, broadcasts of fixed-size dimensions, staging."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.constants import DEFAULT_BROADCAST_ROWS
-
 WORK_DIR_CONF = "lodgeflow.work.dir"
 
 
@@ -41,31 +39,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check is an action (a limited count), so it is meant for dimensions computed once per
-    job. Joins to dimensions that grow with the data are otherwise left unhinted: the planner
-    broadcasts a side whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
-    adaptive execution re-checks the measured size at run time, and larger sides keep a
-    sort-merge join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def fixed_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a dimension whose size is fixed by the domain (such as the market list)."""
     return F.broadcast(df)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating the work folder default when it is unset."""
-    work_dir(spark)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def stage(spark: SparkSession, df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the work folder (or ``path``) and return it read back.
 

@@ -1,4 +1,4 @@
-"""XML reply jobs against a brute-force reading of the same replies (see ``xml_reference``)."""
+"""XML reply jobs against a brute-force reading of the same replies (see ``xml_plain``)."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import codes
 from lodgeflow.plans import population, replies
 from lodgeflow.sources import xml
-from tests import xml_reference as ref
+from tests import xml_plain as ref
 from tests.conftest import data_dir
 
 FOLDERS = ["sf0.01", "odd"]
