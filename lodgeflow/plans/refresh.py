@@ -132,7 +132,11 @@ def full_load_facts(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def refresh_population(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, facts: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    facts: DataFrame | None = None,
+    lists_dir: str | None = None,
 ) -> DataFrame:
     """The population leg: bases from the merged facts, landed figures merged into storage.
 
@@ -140,9 +144,13 @@ def refresh_population(
     """
     out_dir = out_dir or run_dir(spark, "refresh_population")
     if facts is None:
-        facts = refresh_facts(spark, tables_dir, out_dir)
-    requests = population_jobs.population_requests(spark, tables_dir, facts=facts)
-    return population_jobs.merge_population(spark, tables_dir, out_dir, requests=requests)
+        facts = refresh_facts(spark, tables_dir, out_dir, lists_dir=lists_dir)
+    requests = population_jobs.population_requests(
+        spark, tables_dir, facts=facts, lists_dir=lists_dir
+    )
+    return population_jobs.merge_population(
+        spark, tables_dir, out_dir, requests=requests, lists_dir=lists_dir
+    )
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,4 +167,4 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     landed = as_raw_counts(ingest_fact_replies(spark, tables_dir, f"{out_dir}/landing"))
     raw = read_table(spark, tables_dir, "raw_counts").unionByName(landed)
     facts = refresh_facts(spark, tables_dir, out_dir, raw=raw, lists_dir=out_dir)
-    return refresh_population(spark, tables_dir, out_dir, facts=facts)
+    return refresh_population(spark, tables_dir, out_dir, facts=facts, lists_dir=out_dir)
