@@ -5,8 +5,8 @@ those of its reply in force (usable, latest ``fetched_at``, then highest ``reply
 as the batch landing jobs compute over the whole table. Each micro-batch:
 
 1. parses only its own replies (rejects go to a quarantine folder for that batch);
-2. merges the batch's best usable reply per request into the request index (a max over
-   ``(fetched_at, reply_id)``, so replaying a reply changes nothing);
+2. merges the batch's usable replies into the request index of the buckets it touches (a max
+   over ``(fetched_at, reply_id)``, so replaying a reply changes nothing);
 3. replaces the landed rows of exactly the requests whose reply in force came from this batch.
 """
 
@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeflow import schemas
 from lodgeflow.operators import codes, population
@@ -25,29 +26,30 @@ from lodgeflow.session import run_dir
 from lodgeflow.sources import xml
 from lodgeflow.streaming import state
 
-INDEX_FIELDS = "reply_id bigint, fetched_at timestamp_ntz"
-
-
-def _index_schema(request: list[str], types: dict) -> str:
-    return ", ".join(f"{c} {types[c]}" for c in request) + ", " + INDEX_FIELDS
-
 
 def _reply_stream(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str,
     table: str,
-    reply_schema,
-    document,
+    reply_schema: T.StructType,
+    document: T.StructType,
     request: list[str],
-    index_types: dict,
     to_rows: Callable[[DataFrame], DataFrame],
-    row_schema: str,
+    row_schema: T.StructType,
 ) -> DataFrame:
-    """Run one reply stream to the end; ``to_rows`` turns winning replies into landed rows
-    carrying the request columns as ``_req_<name>``."""
-    index_schema = _index_schema(request, index_types)
+    """Run one reply stream to the end and return the landed rows.
+
+    ``to_rows`` turns winning replies into landed rows carrying the request columns as
+    ``_req_<name>``; ``row_schema`` lists those columns followed by the landed columns.
+    """
+    n = state.bucket_count(spark)
     req_cols = [f"_req_{c}" for c in request]
+    index_schema = T.StructType(
+        [reply_schema[c] for c in request]
+        + [reply_schema["reply_id"], reply_schema["fetched_at"]]
+    )
+    index_path, rows_path = f"{out_dir}/index", f"{out_dir}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         replies = batch.dropDuplicates(["reply_id"])
@@ -55,48 +57,53 @@ def _reply_stream(
         rejects = parsed.filter(F.col("reason").isNotNull()).select(
             F.lit(table).alias("source"), "reply_id", "destination", "year", "reason"
         )
-        state.write_version(rejects, out_dir, "quarantine", batch_id)
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
-        previous = state.read_version(spark, out_dir, "index", batch_id - 1, _schema(spark, index_schema))
-        candidates = parsed.filter(F.col("reason").isNull()).select(*request, "reply_id", "fetched_at")
-        best = previous.unionByName(candidates).groupBy(*request).agg(
-            F.max(F.struct("fetched_at", "reply_id")).alias("_b")
-        ).select(*request, "_b.reply_id", "_b.fetched_at")
-        index_path = state.write_version(best, out_dir, "index", batch_id)
-        index = spark.read.schema(_schema(spark, index_schema)).parquet(index_path)
+        candidates = parsed.filter(F.col("reason").isNull()).select(
+            *request, "reply_id", "fetched_at", state.bucket_of(n, *request).alias("bucket")
+        )
+        buckets = state.touched(candidates)
+        if not buckets:
+            return
+        previous = state.read_buckets(spark, index_path, index_schema, buckets)
+        best = (
+            previous.unionByName(candidates)
+            .groupBy(*request, "bucket")
+            .agg(F.max(F.struct("fetched_at", "reply_id")).alias("_b"))
+            .select(*request, "_b.reply_id", "_b.fetched_at", "bucket")
+        )
+        state.replace_buckets(spark, best, index_path, f"{out_dir}/staging/{batch_id}/index")
+        index = state.read_buckets(spark, index_path, index_schema, buckets)
 
         winners = parsed.join(index.select("reply_id"), "reply_id", "left_semi")
-        fresh = to_rows(winners)
+        fresh = to_rows(winners).withColumn("bucket", state.bucket_of(n, *req_cols))
         replaced = winners.select(*[F.col(c).alias(f"_req_{c}") for c in request]).distinct()
-        prev_rows = state.read_version(
-            spark, out_dir, "rows", batch_id - 1, _schema(spark, _rows_schema(request, index_types, row_schema))
+        kept = state.read_buckets(spark, rows_path, row_schema, buckets).join(
+            replaced, req_cols, "left_anti"
+        )
+        state.replace_buckets(
+            spark,
+            kept.unionByName(fresh.select(*row_schema.fieldNames(), "bucket")),
+            rows_path,
+            f"{out_dir}/staging/{batch_id}/rows",
         )
-        kept = prev_rows.join(replaced, req_cols, "left_anti")
-        state.write_version(kept.unionByName(fresh), out_dir, "rows", batch_id)
 
-    checkpoint = f"{out_dir}/checkpoint"
     source = state.stream_source(spark, tables_dir, table, reply_schema)
-    state.run_to_end(source, handle, checkpoint)
-    last = state.latest_committed(spark, checkpoint)
-    rows_schema = _schema(spark, _rows_schema(request, index_types, row_schema))
-    current = state.read_version(spark, out_dir, "rows", last, rows_schema)
-    return current.drop(*req_cols)
-
+    state.run_to_end(source, handle, f"{out_dir}/checkpoint")
+    return state.read_buckets(spark, rows_path, row_schema).drop("bucket", *req_cols)
 
-def _rows_schema(request: list[str], types: dict, row_schema: str) -> str:
-    return ", ".join(f"_req_{c} {types[c]}" for c in request) + ", " + row_schema
 
+def _request_fields(replies: T.StructType, request: list[str]) -> list[T.StructField]:
+    return [T.StructField(f"_req_{c}", replies[c].dataType, True) for c in request]
 
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
 
-
-FACT_ROW_SCHEMA = (
-    "destination string, definition string, market string, year string, month string, "
-    "value string, reply_id bigint, fetched_at timestamp_ntz"
+FACT_ROWS = T.StructType(
+    _request_fields(schemas.FACT_REPLIES, FACT_REQUEST)
+    + [T.StructField(c, schemas.RAW_COUNTS[c].dataType, True) for c in LANDED_COLUMNS[:6]]
+    + [schemas.FACT_REPLIES["reply_id"], schemas.FACT_REPLIES["fetched_at"]]
 )
-POPULATION_ROW_SCHEMA = (
-    "destination string, year bigint, date date, definition string, population bigint"
+POPULATION_ROWS = T.StructType(
+    _request_fields(schemas.POPULATION_REPLIES, POPULATION_REQUEST) + schemas.POPULATION.fields
 )
 
 
@@ -108,24 +115,17 @@ def stream_ingest_fact_replies(
     Rerunning with the same ``out_dir`` resumes from its checkpoint.
     """
     out_dir = out_dir or run_dir(spark, "stream_ingest_fact_replies")
+    req = [f"_req_{c}" for c in FACT_REQUEST]
 
     def to_rows(winners: DataFrame) -> DataFrame:
-        records = xml.fact_records(
-            winners, keep=["fetched_at", *[f"_req_{c}" for c in FACT_REQUEST]]
-        )
-        return xml.unnest_periods(
-            records, keep=["fetched_at", *[f"_req_{c}" for c in FACT_REQUEST]]
-        ).select(*[f"_req_{c}" for c in FACT_REQUEST], *LANDED_COLUMNS)
-
-    def prepare(winners: DataFrame) -> DataFrame:
-        return to_rows(
-            winners.select("*", *[F.col(c).alias(f"_req_{c}") for c in FACT_REQUEST])
-        )
+        tagged = winners.select("*", *[F.col(c).alias(f"_req_{c}") for c in FACT_REQUEST])
+        records = xml.fact_records(tagged, keep=["fetched_at", *req])
+        rows = xml.unnest_periods(records, keep=["fetched_at", *req])
+        return rows.select(*req, *LANDED_COLUMNS)
 
     return _reply_stream(
         spark, tables_dir, out_dir, "fact_replies", schemas.FACT_REPLIES, xml.FACT_DOCUMENT,
-        FACT_REQUEST, {"destination": "string", "definition": "string", "year": "bigint"},
-        prepare, FACT_ROW_SCHEMA,
+        FACT_REQUEST, to_rows, FACT_ROWS,
     )
 
 
@@ -138,7 +138,7 @@ def stream_population_replies(
         F.col("code").alias("_code"), F.col("label").alias("_label")
     )
 
-    def prepare(winners: DataFrame) -> DataFrame:
+    def to_rows(winners: DataFrame) -> DataFrame:
         figures = xml.population_records(winners)
         rows = population.population_fanout(figures, keep=["basis"])
         decoded = rows.join(labels, rows["destination"] == labels["_code"], "left")
@@ -152,7 +152,5 @@ def stream_population_replies(
 
     return _reply_stream(
         spark, tables_dir, out_dir, "population_replies", schemas.POPULATION_REPLIES,
-        xml.POPULATION_DOCUMENT, POPULATION_REQUEST,
-        {"destination": "string", "basis": "string", "year": "bigint"},
-        prepare, POPULATION_ROW_SCHEMA,
+        xml.POPULATION_DOCUMENT, POPULATION_REQUEST, to_rows, POPULATION_ROWS,
     )
