@@ -66,3 +66,29 @@ def test_result_does_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert sorted(map(tuple, one)) == sorted(map(tuple, base.collect()))
+
+
+def test_hot_series_is_exact_and_pre_aggregated(spark):
+    """One group of copies holding a third of the rows: the totals stay exact and the series
+    aggregation runs map-side before the shuffle (made-up codes and values)."""
+    import datetime as dt
+
+    from lodgeflow import schemas
+    from lodgeflow.operators import codes
+
+    stamp = dt.datetime(2025, 1, 1)
+    normal = [
+        (f"D{d}", "NG", "TOT", "2024", str(m), "10", 1, stamp) for d in range(20) for m in range(1, 13)
+    ]
+    hot = [("D0", "NG", "TOT", "2024", "1", "10", 1, stamp)] * (len(normal) // 2)
+    raw = spark.createDataFrame(normal + hot, schemas.RAW_COUNTS)
+    dest = spark.createDataFrame([(f"D{d}", f"Town {d}", d) for d in range(20)], schemas.CODE_LIST)
+    mkt = spark.createDataFrame([("TOT", "Total foreign and domestic", 1)], schemas.CODE_LIST)
+    eff = codes.last_per_key(codes.exclude_codes(dest, mkt))
+    decoded = codes.decode_labels(raw, codes.lookup(eff, "destination"), codes.lookup(eff, "market"))
+    built = series.build_facts(decoded)
+    totals = {r.destination: r.value for r in built.filter(F.col("month") == 99).collect()}
+    assert totals["Town 0"] == 120 + 10 * len(hot)
+    assert all(v == 120 for k, v in totals.items() if k != "Town 0")
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    assert "partial_bit_or" in plan
