@@ -133,3 +133,23 @@ def seasonal_shares(facts: DataFrame, total_market: str = TOTAL_MARKET) -> DataF
     )
     share = F.when(F.col("full_year") > 0, F.col("value") / F.col("full_year"))
     return seasons.join(full, key).select(*key, "season", "value", "full_year", share.alias("share"))
+
+
+def population_growth(population: DataFrame) -> DataFrame:
+    """Year-over-year change of the stored population per destination and label.
+
+    Exact repeated rows count once; when a key still holds several figures the largest stands.
+    """
+    key = ["destination", "definition", "year"]
+    figures = population.distinct().groupBy(*key).agg(F.max("population").alias("population"))
+    prev = figures.select(
+        "destination", "definition", (F.col("year") + 1).alias("year"),
+        F.col("population").alias("prev_population"),
+    )
+    growth = F.when(
+        F.col("population").isNotNull() & (F.col("prev_population") > 0),
+        F.col("population") / F.col("prev_population") - 1,
+    )
+    return figures.join(prev, key, "left").select(
+        *key, "population", "prev_population", growth.alias("growth")
+    )

@@ -370,6 +370,22 @@ __all__ = [
     "period_date",
     "positive_values",
     "premier_totals",
+    "series_quality",
     "split_grain",
     "union_grains",
 ]
+
+
+def series_quality(split: DataFrame) -> DataFrame:
+    """Per destination and year: monthly series in the batch, how many the gap rule keeps and
+    how many it drops. Counts come from one partial aggregation per series."""
+    monthly = _keyed(monthly_rows(split))
+    masks = monthly.groupBy(*K).agg(
+        F.bit_or(F.when(F.col("value") > 0, month_bit("month"))).alias("mask")
+    )
+    kept = F.coalesce(is_contiguous_mask("mask"), F.lit(False))
+    return masks.groupBy("destination", "year").agg(
+        F.count("*").alias("series"),
+        F.count(F.when(kept, 1)).alias("kept"),
+        F.count(F.when(~kept, 1)).alias("dropped"),
+    )

@@ -134,3 +134,8 @@ def build_facts(
 def dropped_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly series rejected by the gap rule, with reason and the months they had."""
     return series.dropped_series(split_grain(spark, tables_dir))
+
+
+def series_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly series per destination and year, and how many the gap rule keeps or drops."""
+    return series.series_quality(split_grain(spark, tables_dir))

@@ -208,6 +208,25 @@ WHERE NOT EXISTS (
 """
 )
 
+SERIES_QUALITY_SQL = (
+    FACT_STEPS_SQL
+    + """,
+monthly_series AS (
+  SELECT destination, definition, market, year,
+         CASE WHEN count(CASE WHEN value > 0 THEN 1 END) > 0
+                   AND count(DISTINCT CASE WHEN value > 0 THEN month END)
+                       = max(CASE WHEN value > 0 THEN month END)
+              THEN 1 ELSE 0 END AS kept
+  FROM monthly
+  WHERE destination IS NOT NULL AND definition IS NOT NULL AND market IS NOT NULL
+  GROUP BY destination, definition, market, year
+)
+SELECT destination, year, count(*) AS series, CAST(sum(kept) AS BIGINT) AS kept,
+       CAST(count(*) - sum(kept) AS BIGINT) AS dropped
+FROM monthly_series GROUP BY destination, year
+"""
+)
+
 EXCLUDE_CODES_SQL = "WITH " + CODE_LISTS_SQL + "SELECT list_kind, code, label, pos FROM excluded"
 LAST_PER_KEY_SQL = "WITH " + CODE_LISTS_SQL + "SELECT list_kind, code, label, first_pos FROM effective"
 CODE_LABEL_CHANGES_SQL = (

@@ -47,3 +47,8 @@ def tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonal_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each complete season's share of the stored full-year total-market figure."""
     return reports.seasonal_shares(_facts(spark, tables_dir))
+
+
+def population_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of the stored population per destination and label."""
+    return reports.population_growth(read_table(spark, tables_dir, "population_history"))

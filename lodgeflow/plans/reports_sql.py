@@ -83,3 +83,16 @@ SELECT s.destination, s.definition, s.year, s.season, s.value, y.full_year,
        CASE WHEN y.full_year > 0 THEN s.value / y.full_year END AS share
 FROM s JOIN y USING (destination, definition, year)
 """
+
+POPULATION_GROWTH_SQL = """
+WITH p AS (
+  SELECT destination, definition, year, max(population) AS population
+  FROM (SELECT DISTINCT * FROM population_history)
+  GROUP BY destination, definition, year
+)
+SELECT c.destination, c.definition, c.year, c.population, q.population AS prev_population,
+       CASE WHEN c.population IS NOT NULL AND q.population > 0
+            THEN c.population / q.population - 1 END AS growth
+FROM p c LEFT JOIN p q
+  ON q.destination = c.destination AND q.definition = c.definition AND q.year = c.year - 1
+"""

@@ -53,6 +53,7 @@ CASES = [
     (facts.label_annual, facts_sql.LABEL_ANNUAL_SQL),
     (facts.build_facts, facts_sql.BUILD_FACTS_SQL),
     (facts.dropped_series, facts_sql.DROPPED_SERIES_SQL),
+    (facts.series_quality, facts_sql.SERIES_QUALITY_SQL),
     (extract.latest_raw_rows, extract_sql.LATEST_RAW_ROWS_SQL),
     (extract.value_revisions, extract_sql.VALUE_REVISIONS_SQL),
     (extract.duplicate_raw_keys, extract_sql.DUPLICATE_RAW_KEYS_SQL),
@@ -83,6 +84,7 @@ CASES = [
     (reports.tier_counts, reports_sql.TIER_COUNTS_SQL),
     (reports.tier_changes, reports_sql.TIER_CHANGES_SQL),
     (reports.seasonal_shares, reports_sql.SEASONAL_SHARES_SQL),
+    (reports.population_growth, reports_sql.POPULATION_GROWTH_SQL),
 ]
 
 
