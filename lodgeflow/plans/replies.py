@@ -129,7 +129,8 @@ def xml_market_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_positions(items: DataFrame) -> DataFrame:
-    """``pos``: the item's 1-based position across all pages, ordered by reply then ordinal.
+    """``pos``: the item's 0-based position across all pages, ordered by reply then ordinal
+    (the numbering of the parsed list tables).
 
     Only the per-reply counts (one row per landed page) are ordered in a single window; the items
     themselves get their position from a join, so no task sees the whole list.
@@ -140,7 +141,7 @@ def _with_positions(items: DataFrame) -> DataFrame:
         (F.sum("_n").over(Window.orderBy("reply_id")) - F.col("_n")).alias("_offset"),
     )
     return items.join(offsets, "reply_id").select(
-        "code", "label", (F.col("_offset") + F.col("ordinal")).cast("bigint").alias("pos"),
+        "code", "label", (F.col("_offset") + F.col("ordinal") - 1).cast("bigint").alias("pos"),
         "reply_id", "ordinal",
     )
 
