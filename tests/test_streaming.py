@@ -8,7 +8,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from lodgeflow.plans import population, refresh, replies
+from lodgeflow.plans import geo, population, refresh, replies
 from lodgeflow.streaming import facts as stream_facts
 from lodgeflow.streaming import replies as stream_replies
 from tests.conftest import data_dir
@@ -66,4 +66,7 @@ def test_fact_refresh_stream_resumes(spark, tmp_path, order):
     stream_facts.stream_refresh_facts(spark, tables, out)
     _land_rest(tables, "raw_counts", rest)
     streamed = stream_facts.stream_refresh_facts(spark, tables, out)
-    _same(streamed, refresh.refresh_facts(spark, os.path.join(data_dir(), "odd")))
+    full = os.path.join(data_dir(), "odd")
+    _same(streamed, refresh.refresh_facts(spark, full))
+    cache = spark.read.parquet(os.path.join(out, "geo_cache.parquet"))
+    _same(cache, geo.overwrite_geo_cache(spark, full).select(*cache.columns))
