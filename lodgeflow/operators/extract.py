@@ -28,11 +28,14 @@ def latest_raw_rows(raw: DataFrame) -> DataFrame:
 
 
 def _landing_pairs(raw: DataFrame) -> DataFrame:
-    """Per ``(destination, year)`` with two or more landings: latest ``L`` and previous ``P``."""
-    latest = raw.groupBy(*PAIR).agg(F.max("landed_at").alias("_L"))
+    """Per ``(destination, year)`` with two or more landings: latest ``L`` and previous ``P``.
+
+    Only distinct landings are shuffled; repeated rows collapse map-side first.
+    """
+    landings = raw.select(*PAIR, "landed_at").distinct()
+    latest = landings.groupBy(*PAIR).agg(F.max("landed_at").alias("_L"))
     earlier = (
-        raw.select(*PAIR, "landed_at")
-        .join(latest, PAIR)
+        landings.join(latest, PAIR)
         .filter(F.col("landed_at") < F.col("_L"))
         .groupBy(*PAIR)
         .agg(F.max("landed_at").alias("_P"))
