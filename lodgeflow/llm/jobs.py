@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import bpe, chat, html_text, mixing, quality, shards, warc
+from lodgeflow.llm import bpe, chat, html_text, mixing, near_documents, passages, quality, shards, warc
 from lodgeflow.session import run_dir, stage
 
 
@@ -16,6 +16,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document holds as well."""
+    return passages.repeated_passages(spark, table(spark, tables_dir, "documents"))
+
+
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text decoded from them."""
     encoded = bpe.encode(table(spark, tables_dir, "documents"))
@@ -48,6 +53,13 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by four-word sequences; the first one is kept."""
+    documents = table(spark, tables_dir, "documents")
+    found = near_documents.near_duplicates(spark, documents, width=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text statistics and whether the quality rules keep it."""
     return quality.judge_documents(spark, table(spark, tables_dir, "documents")).select(
