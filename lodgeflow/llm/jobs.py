@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import bpe, chat, html_text, mixing, near_documents, passages, quality, shards, warc
+from lodgeflow.llm import bpe, chat, html_text, mixing, near_documents, near_vectors, passages, quality, shards, warc
 from lodgeflow.session import run_dir, stage
 
 
@@ -53,6 +53,12 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates and its group; the first one is kept."""
+    found = near_vectors.near_duplicate_vectors(spark, table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates by four-word sequences; the first one is kept."""
     documents = table(spark, tables_dir, "documents")
