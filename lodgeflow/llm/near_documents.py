@@ -7,9 +7,9 @@ need only ``2 * HALVES * HASHES_PER_HALF`` minhashes. A pair of exactly 0.8 simi
 table with probability 0.9996, closer ones nearly always. Links are confirmed on the full sets.
 
 Groups of any size are handled without forming their pairs. Equal sets are one class from the
-start. Then every member of a table entry is compared with the entry's first member alone, which
-joins large groups of copies. Only members still in different components are compared with each
-other, those outside the entry's largest component with the rest.
+start. Then every member of a table entry is compared with the entry's best-connected member alone,
+which joins large groups of copies. Members that this leaves in
+different components are compared in blocks, those outside the largest component with all others.
 
 Documents with fewer words than a sequence has are one sequence as a whole. Null texts and texts
 without words are linked with nothing. Ids must be distinct; an empty table gives no rows.
@@ -31,6 +31,9 @@ from lodgeflow.session import stage
 HALVES = 12
 HASHES_PER_HALF = 3
 
+#: Word sequences of the documents that a task compares at once, on either side.
+BLOCK_SHINGLES = 200_000
+
 SKETCH = "doc_id long, n_shingles long, key_1 long, key_2 long, halves array<long>"
 
 
@@ -113,6 +116,20 @@ def table_entries(distinct: DataFrame) -> DataFrame:
     return paired.select(F.xxhash64("one", "other").alias("key"), "doc_id", "n_shingles")
 
 
+def table_leaders(entries: DataFrame) -> DataFrame:
+    """``key`` and ``lead``, the member that meets most others over all tables.
+
+    Copies that were each changed elsewhere may be similar to their original only. It meets them
+    all more often than they meet each other, so it leads wherever it occurs.
+    """
+    counts = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = entries.join(counts, "key")
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("n_met"))
+    order = F.struct("n_met", -F.col("doc_id"))
+    lead = F.max_by(F.struct("doc_id", "n_shingles"), order)
+    return shared.join(met, "doc_id").groupBy("key").agg(lead.alias("lead"))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -124,23 +141,57 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.filter(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b")
 
 
-def unsettled_pairs(entries: DataFrame, components: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one table entry that are in different components and not yet compared."""
-    placed = entries.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+def links_between(one: list[dict], other: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    """Linked documents of two blocks that are in different components."""
+    sizes = np.array([len(r["shingles"]) for r in other])
+    tokens = np.concatenate([r["shingles"] for r in other])
+    order = np.argsort(tokens, kind="stable")
+    tokens, owners = tokens[order], np.repeat(np.arange(len(other)), sizes)[order]
+    components = np.array([r["component"] for r in other])
+    for row in one:
+        mine = np.array(row["shingles"])
+        starts = np.searchsorted(tokens, mine)
+        counts = np.searchsorted(tokens, mine, side="right") - starts
+        steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        common = np.bincount(owners[np.repeat(starts, counts) + steps], minlength=len(other))
+        linked = 100 * common >= percent * (sizes + len(mine) - common)
+        for i in np.flatnonzero(linked & (components != row["component"])).tolist():
+            yield row["doc_id"], other[i]["doc_id"]
+
+
+def links_across(met: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that leaders did not show: between documents that met the same leader.
+
+    Only documents outside the largest component of those that met are compared, with each other
+    and with the rest. They go in blocks of ``BLOCK_SHINGLES``, of which only links come out.
+    """
+    placed = met.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("key").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("n"))
-    open_keys = largest.filter("n > 1").select("key", "largest")
-    open_entries = placed.join(open_keys, "key")
-    outside = open_entries.filter("component != largest").alias("x")
-    met = outside.join(open_entries.alias("y"), F.expr(
-        f"x.key = y.key AND x.component != y.component AND (y.component = y.largest OR x.doc_id < y.doc_id) "
-        f"AND 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)"
-    ))
-    pairs = met.select(
-        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
-    ).distinct()
-    return pairs.join(compared, ["a", "b"], "left_anti")
+    counts = placed.groupBy("lead", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    largest = counts.groupBy("lead").agg(
+        F.max_by("component", "n").alias("largest"),
+        F.count("*").alias("n"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"),
+    )
+    placed = placed.join(largest.filter("n > 1"), "lead").join(sets, "doc_id")
+    blocks = placed.groupBy(
+        "lead",
+        (F.col("component") == F.col("largest")).alias("inside"),
+        F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block"),
+    ).agg(F.collect_list(F.struct("doc_id", "component", "shingles")).alias("rows"))
+    pairs = blocks.filter("NOT inside").alias("x").join(
+        blocks.alias("y"), F.expr("x.lead = y.lead AND (y.inside OR x.block <= y.block)")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(*batch.columns, strict=True):
+                found = [*links_between(one.as_py(), other.as_py(), percent)]
+                columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
+                if found:
+                    yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
+    return pairs.select(F.col("x.rows").alias("one"), F.col("y.rows").alias("other")).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -151,17 +202,17 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, width: int = 5, p
     classes = stage(spark, classes, "shingle_classes")
     distinct = sketched.join(classes.select(F.col("first").alias("doc_id")), "doc_id")
     entries = stage(spark, table_entries(distinct), "table_entries")
-    leaders = entries.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("lead"), F.count("*").alias("n"))
-    met = entries.join(leaders.filter("n > 1"), "key").filter("doc_id != lead.doc_id")
+    leaders = table_leaders(entries)
+    met = entries.join(leaders, "key").filter("doc_id != lead.doc_id")
+    met = stage(spark, met.select("lead", "doc_id", "n_shingles").distinct(), "met_leaders")
     like = F.expr(f"100 * least(n_shingles, lead.n_shingles) >= {percent} * greatest(n_shingles, lead.n_shingles)")
-    stars = met.filter(like).select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    stars = stage(spark, stars, "star_pairs")
+    stars = met.filter(like).select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"))
     candidates = documents.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stage(spark, full_sets(candidates, width), "full_sets")
     links = stage(spark, confirmed(stars, sets, percent), "document_links")
     components = stage(spark, connected_components(spark, links), "document_components")
-    rest = stage(spark, unsettled_pairs(entries, components, stars, percent), "unsettled_pairs")
-    links = links.unionAll(confirmed(rest, sets, percent))
+    met = met.select("lead.doc_id", "doc_id", "n_shingles").toDF("lead", "doc_id", "n_shingles")
+    links = links.unionAll(links_across(met, components, sets, percent))
     components = connected_components(spark, links).withColumnRenamed("id", "first")
     found = classes.join(components, "first", "left").select(
         *key, F.coalesce("component", "first").alias("component_id")
