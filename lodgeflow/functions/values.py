@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lodgeflow.constants import ANNUAL_MONTH, SEASONS
 
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_TEXT = r"^-?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
-YEAR_TEXT = r"^[0-9]{4}$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+YEAR_TEXT = r"^[0-9]{4}\z"
 
 ALL_MONTHS_MASK = (1 << 12) - 1
 

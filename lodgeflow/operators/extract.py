@@ -137,7 +137,7 @@ def annual_vs_months(latest: DataFrame) -> DataFrame:
     holding an integer qualify.
     """
     key = ["destination", "definition", "market", "year"]
-    month = F.when(F.col("month").rlike(r"^[0-9]+$"), F.col("month").try_cast("bigint"))
+    month = F.when(F.col("month").rlike(r"^[0-9]+\z"), F.col("month").try_cast("bigint"))
     is_month = month.between(1, 12)
     is_annual = month == 13
     counted = counted_monthly()
@@ -180,7 +180,7 @@ def approx_value_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_series(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_series(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct ``(destination, definition, market)`` per year (HyperLogLog)."""
     rows = raw.filter(valid_year("year") & F.col("definition").isNotNull())
     series = F.xxhash64("destination", "definition", "market")

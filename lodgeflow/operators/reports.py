@@ -6,7 +6,7 @@ partially aggregated ``distinct``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.constants import (
@@ -93,10 +93,10 @@ def tier_counts(facts: DataFrame) -> DataFrame:
 
 
 def tier_changes(facts: DataFrame) -> DataFrame:
-    """Destinations and definitions whose city tier differs from the year before.
+    """Destinations and definitions whose city tier differs from their previous stored year.
 
     A year's tier is premier when any stored row of that destination, definition and year
-    says so. Only consecutive stored years are compared.
+    says so. Years without stored rows are passed over.
     """
     key = ["destination", "definition", "year"]
     tiers = facts.groupBy(*key).agg(
@@ -107,11 +107,9 @@ def tier_changes(facts: DataFrame) -> DataFrame:
         .otherwise(F.lit(SECOND_CATEGORY))
         .alias("city_category"),
     )
-    prev = tiers.select(
-        "destination", "definition", (F.col("year") + 1).alias("year"),
-        F.col("city_category").alias("previous_category"),
-    )
-    return tiers.join(prev, key).filter(
+    by_year = Window.partitionBy("destination", "definition").orderBy("year")
+    previous = F.lag("city_category").over(by_year)
+    return tiers.withColumn("previous_category", previous).filter(
         F.col("city_category") != F.col("previous_category")
     ).select(*key, "previous_category", "city_category")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import codes, series
 from lodgeflow.plans.codes import effective_lookups
+from lodgeflow.session import run_dir, stage
 from lodgeflow.sources.tables import read_table
 
 
@@ -131,9 +132,16 @@ def build_facts(
     return series.build_facts(decode_rows(spark, tables_dir, rows, lists_dir))
 
 
-def dropped_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly series rejected by the gap rule, with reason and the months they had."""
-    return series.dropped_series(split_grain(spark, tables_dir))
+def dropped_series(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Monthly series rejected by the gap rule, with reason and the months they had.
+
+    They are written next to the facts, as ``<out_dir>/dropped_series.parquet``.
+    """
+    out_dir = out_dir or run_dir(spark, "dropped_series")
+    dropped = series.dropped_series(split_grain(spark, tables_dir))
+    return stage(spark, dropped, "dropped_series", f"{out_dir}/dropped_series.parquet")
 
 
 def series_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -118,8 +118,9 @@ def refresh_facts(
     """
     out_dir = out_dir or run_dir(spark, "refresh_facts")
     source, _, misses, new_cache = refreshed_facts(spark, tables_dir, raw, lists_dir, out_dir)
-    _write_cache(tables_dir, misses, new_cache, out_dir)
-    return _merge_into_history(spark, tables_dir, source, out_dir)
+    merged = _merge_into_history(spark, tables_dir, source, out_dir)
+    _write_cache(tables_dir, misses, new_cache, out_dir)  # a refused merge leaves no new cache
+    return merged
 
 
 def full_load_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

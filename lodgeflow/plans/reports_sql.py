@@ -62,10 +62,14 @@ WITH tiers AS (
               ELSE 'Second Division City' END AS city_category
   FROM facts_history GROUP BY destination, definition, year
 )
-SELECT c.destination, c.definition, c.year, p.city_category AS previous_category, c.city_category
-FROM tiers c JOIN tiers p
-  ON p.destination = c.destination AND p.definition = c.definition AND p.year = c.year - 1
-WHERE c.city_category <> p.city_category
+SELECT * FROM (
+  SELECT destination, definition, year,
+         lag(city_category) OVER (PARTITION BY destination, definition ORDER BY year)
+           AS previous_category,
+         city_category
+  FROM tiers
+)
+WHERE city_category <> previous_category
 """
 
 SEASONAL_SHARES_SQL = """

@@ -25,6 +25,11 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+MISC = r"(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*"
+FIRST_TAG = rf"^\ufeff?{MISC}(?:<!DOCTYPE[^>]*>{MISC})?<([^\s/>!?]+)"
+ONLY_MISC = rf"^\s*>{MISC}\z"
+EMPTY_ROOT = rf"/>{MISC}\z"
+
 VALUE = T.StructType([T.StructField("_VALUE", S), T.StructField("_month", S)])
 FACT_RECORD = T.StructType(
     [T.StructField(n, S) for n in ("destination", "content", "market", "year")]
@@ -66,24 +71,42 @@ def token_error(text: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def ends_with_root(text: Column) -> Column:
+    """True when only white space, comments or instructions follow the root element.
+
+    The root ends at its first closing tag, as replies never nest an element of its name in it.
+    """
+    root = F.regexp_extract(text, FIRST_TAG, 1)
+    start = F.instr(text, F.concat(F.lit("</"), root))
+    after_root = F.substr(text, start + F.length(root) + 2)
+    return F.when(start > 0, after_root.rlike(ONLY_MISC)).otherwise(text.rlike(EMPTY_ROOT))
+
+
 def parse_replies(replies: DataFrame, document: T.StructType) -> DataFrame:
     """Replies with ``doc`` (the parsed document) and ``reason`` (NULL when usable).
 
     ``reason`` is ``token`` for authentication errors and ``malformed`` for bodies that are not
     one well-formed document: the parser flags truncated, empty and plain-text bodies, and the
-    text must end with a closing tag (then only white space) so trailing text after the root is caught too.
+    root element must be followed by nothing but white space, comments and processing instructions.
     """
     text = body_text("body")
-    parsed = replies.withColumn("_text", text).withColumn(
-        "doc", F.from_xml(F.col("_text"), document, XML_OPTIONS)
+    # a generator is evaluated once, however many columns and filters use the parsed document
+    once = F.inline(
+        F.array(
+            F.struct(
+                text.alias("_text"),
+                F.from_xml(text, document, XML_OPTIONS).alias("doc"),
+                ends_with_root(text).alias("_closed"),
+            )
+        )
     )
-    closed = F.col("_text").rlike(r">\s*$")
-    well_formed = F.col(f"doc.{CORRUPT}").isNull() & F.col("doc").isNotNull() & closed
+    parsed = replies.select(*[c for c in replies.columns if c != "body"], once)
+    well_formed = F.col(f"doc.{CORRUPT}").isNull() & F.col("doc").isNotNull() & F.col("_closed")
     reason = (
         F.when(token_error(F.col("_text")), F.lit("token"))
         .when(~F.coalesce(well_formed, F.lit(False)), F.lit("malformed"))
     )
-    return parsed.withColumn("reason", reason).drop("_text", "body")
+    return parsed.withColumn("reason", reason).drop("_text", "_closed")
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -183,7 +206,7 @@ def population_records(parsed: DataFrame) -> DataFrame:
         F.posexplode("doc.alldata.data").alias("_pos", "r"),
     )
     first = F.try_element_at(F.col("r.value"), F.lit(1))
-    population = F.when(first.rlike(r"^[0-9]+$"), first.try_cast("bigint"))
+    population = F.when(first.rlike(r"^[0-9]+\z"), first.try_cast("bigint"))
     return exploded.select(
         "reply_id",
         (F.col("_pos") + 1).cast("bigint").alias("ordinal"),

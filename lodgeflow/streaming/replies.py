@@ -43,15 +43,14 @@ def _reply_stream(
     ``to_rows`` turns winning replies into landed rows carrying the request columns as
     ``_req_<name>``; ``row_schema`` lists those columns followed by the landed columns.
     """
-    n = state.bucket_count(spark)
     req_cols = [f"_req_{c}" for c in request]
     index_schema = T.StructType(
         [reply_schema[c] for c in request]
         + [reply_schema["reply_id"], reply_schema["fetched_at"]]
     )
-    index_path, rows_path = f"{out_dir}/index", f"{out_dir}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        store = state.Store(spark, out_dir, batch_id)
         replies = batch.dropDuplicates(["reply_id"])
         parsed = xml.parse_replies(replies, document)
         rejects = parsed.filter(F.col("reason").isNotNull()).select(
@@ -60,37 +59,34 @@ def _reply_stream(
         rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
         candidates = parsed.filter(F.col("reason").isNull()).select(
-            *request, "reply_id", "fetched_at", state.bucket_of(n, *request).alias("bucket")
+            *request, "reply_id", "fetched_at", state.bucket_of(store.buckets, *request).alias("bucket")
         )
         buckets = state.touched(candidates)
         if not buckets:
             return
-        previous = state.read_buckets(spark, index_path, index_schema, buckets)
+        previous = store.read("index", index_schema, buckets)
         best = (
             previous.unionByName(candidates)
             .groupBy(*request, "bucket")
             .agg(F.max(F.struct("fetched_at", "reply_id")).alias("_b"))
             .select(*request, "_b.reply_id", "_b.fetched_at", "bucket")
         )
-        state.replace_buckets(spark, best, index_path, f"{out_dir}/staging/{batch_id}/index")
-        index = state.read_buckets(spark, index_path, index_schema, buckets)
+        store.replace("index", best, buckets)
+        index = store.read("index", index_schema, buckets)
 
         winners = parsed.join(index.select("reply_id"), "reply_id", "left_semi")
-        fresh = to_rows(winners).withColumn("bucket", state.bucket_of(n, *req_cols))
+        fresh = to_rows(winners).withColumn("bucket", state.bucket_of(store.buckets, *req_cols))
         replaced = winners.select(*[F.col(c).alias(f"_req_{c}") for c in request]).distinct()
-        kept = state.read_buckets(spark, rows_path, row_schema, buckets).join(
+        kept = store.read("rows", row_schema, buckets).join(
             replaced, req_cols, "left_anti"
         )
-        state.replace_buckets(
-            spark,
-            kept.unionByName(fresh.select(*row_schema.fieldNames(), "bucket")),
-            rows_path,
-            f"{out_dir}/staging/{batch_id}/rows",
-        )
+        rows = kept.unionByName(fresh.select(*row_schema.fieldNames(), "bucket"))
+        store.replace("rows", rows, buckets)
+        store.commit()
 
     source = state.stream_source(spark, tables_dir, table, reply_schema)
     state.run_to_end(source, handle, f"{out_dir}/checkpoint")
-    return state.read_buckets(spark, rows_path, row_schema).drop("bucket", *req_cols)
+    return state.Store(spark, out_dir).read("rows", row_schema).drop("bucket", *req_cols)
 
 
 def _request_fields(replies: T.StructType, request: list[str]) -> list[T.StructField]:

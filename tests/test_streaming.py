@@ -7,10 +7,12 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from lodgeflow.plans import geo, population, refresh, replies
 from lodgeflow.streaming import facts as stream_facts
 from lodgeflow.streaming import replies as stream_replies
+from lodgeflow.streaming import state
 from tests.conftest import data_dir
 
 
@@ -70,3 +72,43 @@ def test_fact_refresh_stream_resumes(spark, tmp_path, order):
     _same(streamed, refresh.refresh_facts(spark, full))
     cache = spark.read.parquet(os.path.join(out, "geo_cache.parquet"))
     _same(cache, geo.overwrite_geo_cache(spark, full).select(*cache.columns))
+
+
+def test_folder_table_and_changed_bucket_setting(spark, tmp_path):
+    """A table stored as a folder is read whole; the bucket count stays that of the first run."""
+    tables, rest = _split_copy(tmp_path, "fact_replies", [("reply_id", "ascending")])
+    folder = os.path.join(tables, "fact_replies.parquet")
+    first = pq.read_table(folder)
+    os.rename(folder, os.path.join(tables, "first"))
+    os.mkdir(folder)
+    pq.write_table(first, os.path.join(folder, "part-0.parquet"))
+    out = str(tmp_path / "out")
+    stream_replies.stream_ingest_fact_replies(spark, tables, out)
+    for i, chunk in enumerate(rest, start=1):
+        pq.write_table(chunk, os.path.join(folder, f"part-{i}.parquet"))
+    spark.conf.set(state.BUCKETS_CONF, "7")
+    try:
+        streamed = stream_replies.stream_ingest_fact_replies(spark, tables, out)
+        _same(streamed, replies.ingest_fact_replies(spark, os.path.join(data_dir(), "odd")))
+    finally:
+        spark.conf.unset(state.BUCKETS_CONF)
+
+
+def test_emptied_bucket_and_stopped_batch(spark, tmp_path):
+    """Emptied buckets stay empty, and a batch without a manifest changes nothing."""
+    schema = T.StructType([T.StructField("key", T.StringType())])
+    root = str(tmp_path / "state")
+
+    def rows(*keys):
+        return spark.createDataFrame([(k, 3) for k in keys], "key string, bucket int")
+
+    store = state.Store(spark, root, 0)
+    store.replace("t", rows("a", "b"), [3])
+    store.commit()
+    store = state.Store(spark, root, 1)
+    store.replace("t", rows(), [3])
+    assert state.Store(spark, root).read("t", schema).count() == 2  # stopped before the manifest
+    store.commit()
+    assert state.Store(spark, root).read("t", schema).count() == 0
+    assert state.Store(spark, root).known("t") == [3]
+    assert state.Store(spark, root, 1).read("t", schema).count() == 2  # a replay starts from here
