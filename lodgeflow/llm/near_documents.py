@@ -105,7 +105,7 @@ def table_entries(distinct: DataFrame) -> DataFrame:
     """
     halves = distinct.select("doc_id", "n_shingles", F.posexplode("halves").alias("at", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    side = lambda right: F.collect_list(F.when((F.col("at") >= HALVES) == F.lit(right), F.col("half")))
+    side = lambda right: F.collect_list(F.when((F.col("at") >= HALVES) == F.lit(right), F.col("half")))
     paired = (
         halves.join(shared, "half")
         .groupBy("doc_id", "n_shingles")

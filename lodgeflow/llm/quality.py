@@ -56,7 +56,7 @@ def repeat_words(words: Column) -> Column:
     """How many words lie in three-word windows that the text holds twice or more."""
 
     def is_repeated(order: Column) -> Callable[[Column, Column], Column]:
-        same = lambda x, i: F.coalesce(F.get(order, i)["hash"] == x["hash"], F.lit(False))
+        same = lambda x, i: F.coalesce(F.get(order, i)["hash"] == x["hash"], F.lit(False))
         return lambda x, i: same(x, i - 1) | same(x, i + 1)
 
     def covered(places: Column) -> Column:
@@ -104,7 +104,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 def with_measures(statistics: DataFrame) -> DataFrame:
     """Adds the four measures; only for documents with words."""
-    percent = lambda part, whole: F.log1p(100 * F.col(part) / F.col(whole))
+    percent = lambda part, whole: F.log1p(100 * F.col(part) / F.col(whole))
     return statistics.withColumns(
         {
             "word_length": F.log(F.col("word_chars") / F.col("n_words")),

@@ -156,7 +156,7 @@ def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = 16)
         F.min("source").alias("source"),
         F.max("size").alias("size"),
     )
-    hashed = lambda name: F.shiftrightunsigned(F.xxhash64(name), 34)
+    hashed = lambda name: F.shiftrightunsigned(F.xxhash64(name), 34)
     units = units.select(
         "text_key",
         "piece",
