@@ -14,6 +14,7 @@ from lodgeflow.constants import (
     FULL_YEAR_MONTH,
     POPULATION_LABELS,
     PREMIER_CATEGORY,
+    PREMIER_THRESHOLD,
     SEASONS,
     SECOND_CATEGORY,
     TOTAL_MARKET,
@@ -151,3 +152,77 @@ def population_growth(population: DataFrame) -> DataFrame:
     return figures.join(prev, key, "left").select(
         *key, "population", "prev_population", growth.alias("growth")
     )
+
+
+def destination_ranking(facts: DataFrame, top: int = 10) -> DataFrame:
+    """League table of destinations by full-year bed nights per year and definition.
+
+    The computed full-year figure comes before the supplied one. Ties share a rank, and all rows
+    of rank ``top`` or better are given, with the rank of the year before among all destinations.
+    """
+    yearly = facts.filter(
+        F.col("month").isin(ANNUAL_MONTH, FULL_YEAR_MONTH)
+        & (F.col("market") == TOTAL_MARKET)
+        & F.col("definition").startswith("N")
+        & F.col("value").isNotNull()
+    )
+    best = lambda month: F.max(F.when(F.col("month") == month, F.col("value")))
+    figures = yearly.groupBy("year", "definition", "destination").agg(
+        F.coalesce(best(FULL_YEAR_MONTH), best(ANNUAL_MONTH)).alias("value")
+    )
+    by_value = Window.partitionBy("year", "definition").orderBy(F.desc("value"))
+    ranked = figures.withColumn("rank", F.rank().over(by_value).cast("bigint"))
+    previous = ranked.select(
+        (F.col("year") + 1).alias("year"), "definition", "destination", F.col("rank").alias("previous_rank")
+    )
+    return (
+        ranked.filter(F.col("rank") <= top)
+        .join(previous, ["year", "definition", "destination"], "left")
+        .select(
+            "year",
+            "definition",
+            "rank",
+            "destination",
+            "value",
+            "previous_rank",
+            (F.col("previous_rank") - F.col("rank")).alias("rank_change"),
+        )
+    )
+
+
+def full_year_estimates(facts: DataFrame) -> DataFrame:
+    """Full-year figures expected of series whose last months are still to come.
+
+    A series with the months 1 to m is scaled up by the year before, which must be complete. The
+    tier follows from the estimate of the total market.
+    """
+    monthly = _monthly(facts).groupBy(*SERIES, "month").agg(F.sum("value").alias("value"))
+    series = monthly.filter(F.col("value").isNotNull()).groupBy(*SERIES).agg(
+        F.count("*").alias("months"),
+        F.max("month").alias("_last"),
+        F.sum("value").alias("to_date"),
+        F.sort_array(F.collect_list(F.struct("month", "value"))).alias("_figures"),  # 12 at most
+    )
+    before = series.filter(F.col("months") == 12).select(
+        "destination",
+        "definition",
+        "market",
+        (F.col("year") + 1).alias("year"),
+        F.col("to_date").alias("_whole"),
+        F.col("_figures.value").alias("_values"),
+    )
+    running = series.filter((F.col("months") == F.col("_last")) & (F.col("months") < 12))
+    part = F.aggregate(
+        F.slice("_values", F.lit(1), F.col("months").cast("int")), F.lit(0).cast("bigint"), lambda a, b: a + b
+    )
+    estimate = F.try_divide(F.col("to_date").cast("double") * F.col("_whole"), part)
+    estimates = running.join(before, SERIES).select(*SERIES, "months", "to_date", estimate.alias("estimate"))
+    tier = F.when(F.col("estimate") >= PREMIER_THRESHOLD, PREMIER_CATEGORY).when(
+        F.col("estimate") < PREMIER_THRESHOLD, SECOND_CATEGORY
+    )
+    totals = estimates.filter(F.col("market") == TOTAL_MARKET).select(
+        "destination", "definition", "year", tier.alias("expected_category")
+    )
+    return estimates.join(totals, ["destination", "definition", "year"], "left").select(
+        *SERIES, "months", "to_date", "estimate", "expected_category"
+    )

@@ -52,3 +52,13 @@ def seasonal_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def population_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year change of the stored population per destination and label."""
     return reports.population_growth(read_table(spark, tables_dir, "population_history"))
+
+
+def destination_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten destinations with the most full-year bed nights per year and definition."""
+    return reports.destination_ranking(_facts(spark, tables_dir))
+
+
+def full_year_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected full-year figures and tiers of stored series that are still incomplete."""
+    return reports.full_year_estimates(_facts(spark, tables_dir))

@@ -100,3 +100,51 @@ SELECT c.destination, c.definition, c.year, c.population, q.population AS prev_p
 FROM p c LEFT JOIN p q
   ON q.destination = c.destination AND q.definition = c.definition AND q.year = c.year - 1
 """
+
+DESTINATION_RANKING_SQL = """
+WITH f AS (
+  SELECT year, definition, destination,
+         coalesce(max(value) FILTER (month = 99), max(value) FILTER (month = 13)) AS value
+  FROM facts_history
+  WHERE market = 'Total foreign and domestic' AND definition LIKE 'N%' AND month IN (13, 99)
+    AND value IS NOT NULL
+  GROUP BY year, definition, destination
+),
+r AS (
+  SELECT f.*, (SELECT count(*) FROM f g WHERE g.year = f.year AND g.definition = f.definition
+               AND g.value > f.value) + 1 AS rank
+  FROM f
+)
+SELECT r.year, r.definition, r.rank, r.destination, r.value, p.rank AS previous_rank,
+       p.rank - r.rank AS rank_change
+FROM r LEFT JOIN r p
+  ON p.year = r.year - 1 AND p.definition = r.definition AND p.destination = r.destination
+WHERE r.rank <= 10
+"""
+
+FULL_YEAR_ESTIMATES_SQL = """
+WITH m AS (
+  SELECT destination, definition, market, year, month, CAST(sum(value) AS BIGINT) AS value
+  FROM (SELECT DISTINCT * FROM facts_history) WHERE month BETWEEN 1 AND 12 AND value IS NOT NULL
+  GROUP BY ALL
+),
+s AS (
+  SELECT destination, definition, market, year, count(*) AS months, max(month) AS last,
+         CAST(sum(value) AS BIGINT) AS to_date
+  FROM m GROUP BY ALL
+),
+e AS (
+  SELECT s.destination, s.definition, s.market, s.year, s.months, s.to_date,
+         CAST(s.to_date AS DOUBLE) * CAST(p.to_date AS DOUBLE) / nullif((
+           SELECT sum(m.value) FROM m WHERE m.destination = s.destination
+             AND m.definition = s.definition AND m.market = s.market AND m.year = s.year - 1
+             AND m.month <= s.months), 0) AS estimate
+  FROM s JOIN s p ON p.destination = s.destination AND p.definition = s.definition
+    AND p.market = s.market AND p.year = s.year - 1 AND p.months = 12
+  WHERE s.months = s.last AND s.months < 12
+)
+SELECT e.*, CASE WHEN t.estimate >= 2000000 THEN 'Premier League City'
+                 WHEN t.estimate < 2000000 THEN 'Second Division City' END AS expected_category
+FROM e LEFT JOIN e t ON t.destination = e.destination AND t.definition = e.definition
+  AND t.year = e.year AND t.market = 'Total foreign and domestic'
+"""

@@ -78,6 +78,8 @@ CASES = [
     (refresh.facts_key_conflicts, refresh_sql.FACTS_KEY_CONFLICTS_SQL),
     (refresh.full_load_facts, refresh_sql.FULL_LOAD_FACTS_SQL),
     (reports.bed_nights_per_capita, reports_sql.BED_NIGHTS_PER_CAPITA_SQL),
+    (reports.destination_ranking, reports_sql.DESTINATION_RANKING_SQL),
+    (reports.full_year_estimates, reports_sql.FULL_YEAR_ESTIMATES_SQL),
     (reports.year_over_year, reports_sql.YEAR_OVER_YEAR_SQL),
     (reports.market_shares, reports_sql.MARKET_SHARES_SQL),
     (reports.season_totals, reports_sql.SEASON_TOTALS_SQL),
