@@ -31,8 +31,8 @@ from lodgeflow.llm.batches import slices
 
 #: Texts between white space memoised per Python worker, letters encoded at a time, and symbols
 #: merged in step: they bound the worker's memory, whatever the length of the texts.
-MEMO_WORDS = 600_000
-SLICE_CHARS = 4_000_000
+MEMO_WORDS = 300_000
+SLICE_CHARS = 2_000_000
 LOCKSTEP_SYMBOLS = 500_000
 
 #: The key of a pair that cannot merge.
@@ -204,6 +204,7 @@ def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "ids"]
             )
+        known.memo = {}  # the worker may go on with other work, which needs the memory
 
     source = documents.select("doc_id", "text")
     kind = source.schema["doc_id"].dataType.simpleString()

@@ -32,7 +32,7 @@ HALVES = 12
 HASHES_PER_HALF = 3
 
 #: Word sequences of the documents that a task compares at once, on either side.
-BLOCK_SHINGLES = 200_000
+BLOCK_SHINGLES = 100_000
 
 SKETCH = "doc_id long, n_shingles long, key_1 long, key_2 long, halves array<long>"
 

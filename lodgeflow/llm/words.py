@@ -15,7 +15,7 @@ import pyarrow as pa
 from lodgeflow.llm.batches import slices
 
 #: Bytes hashed at a time; bounds a task's memory to some ten times as much in 64-bit numbers.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
