@@ -32,8 +32,8 @@ from lodgeflow.llm.batches import slices
 #: Texts between white space memoised per Python worker, letters encoded at a time, and symbols
 #: merged in step: they bound the worker's memory, whatever the length of the texts.
 MEMO_WORDS = 300_000
-SLICE_CHARS = 2_000_000
-LOCKSTEP_SYMBOLS = 500_000
+SLICE_CHARS = 1_000_000
+LOCKSTEP_SYMBOLS = 200_000
 
 #: The key of a pair that cannot merge.
 NEVER = np.iinfo(np.int64).max
