@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow import schemas
 from lodgeflow.constants import FACT_MERGE_KEY
-from lodgeflow.operators import extract, geo, merge
+from lodgeflow.operators import extract, geo, merge, repair
 from lodgeflow.plans import facts as fact_jobs
 from lodgeflow.plans import population as population_jobs
 from lodgeflow.plans.replies import as_raw_counts, ingest_code_lists, ingest_fact_replies
 from lodgeflow.session import run_dir, stage
-from lodgeflow.sources import sinks
+from lodgeflow.sources import sinks, store
 from lodgeflow.sources.tables import read_table, scan_geo_cache, table_path
 
 FACT_COLUMNS = [f.name for f in schemas.FACTS.fields]
@@ -31,20 +31,22 @@ def refreshed_facts(
     raw: DataFrame | None = None,
     lists_dir: str | None = None,
     stage_dir: str | None = None,
+    cache_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """``(source, built, misses, new_cache)`` of a refresh over the latest landings.
 
     ``source`` is the built facts with locations; ``new_cache`` is the coordinate cache after
     this run's lookups; ``misses`` lists the destinations that were looked up. The latest
     landings and the built facts are each read by several steps, so both are staged under
-    ``stage_dir`` (a fresh work folder by default).
+    ``stage_dir`` (a fresh work folder by default). The coordinate cache is read from
+    ``cache_dir``, if given.
     """
     raw = read_table(spark, tables_dir, "raw_counts") if raw is None else raw
     stage_dir = stage_dir or run_dir(spark, "stage/refresh")
     latest = stage(spark, extract.latest_raw_rows(raw), "latest", f"{stage_dir}/latest_rows")
     built = fact_jobs.build_facts(spark, tables_dir, latest, lists_dir)
     built = stage(spark, built, "built", f"{stage_dir}/built_facts")
-    cache = scan_geo_cache(spark, tables_dir)
+    cache = scan_geo_cache(spark, cache_dir or tables_dir)
     misses = geo.geo_misses(built, cache)
     resolved = geo.resolve_places(
         geo.geocode_alias(misses, read_table(spark, tables_dir, "geo_aliases")),
@@ -123,6 +125,52 @@ def refresh_facts(
     return merged
 
 
+def refresh_store(
+    spark: SparkSession, tables_dir: str, store_dir: str, raw: DataFrame | None = None
+) -> str:
+    """One scheduled refresh of the facts and the coordinate cache that a store holds.
+
+    A new store starts from the tables in ``tables_dir``, which stay as they are. Where several
+    refreshed rows match one stored row, they are written to a quarantine table instead, and the
+    stored row stays. Returns the folder of the new version.
+    """
+    held = store.latest_version(spark, store_dir)[1] or tables_dir
+    work = run_dir(spark, "stage/refresh_store")
+    source, _, _, new_cache = refreshed_facts(spark, tables_dir, raw, stage_dir=work, cache_dir=held)
+    source = stage(spark, source, "located", f"{work}/located_facts")
+    target = read_table(spark, held, "facts_history")
+    key = list(FACT_MERGE_KEY)
+    unclear = stage(spark, merge.key_conflicts(target, source, key), "unclear", f"{work}/unclear_keys")
+    aside = source.join(unclear.select(key), key, "left_semi")
+    sinks.write_batch(aside, f"{store_dir}/quarantine", work.rsplit("/", 1)[-1])
+    clear = source.join(unclear.select(key), key, "left_anti")
+    merged = merge.upsert(target, clear, key, ["value"], check=False)
+    return store.publish(spark, store_dir, {"facts_history": merged, "geo_cache": new_cache})
+
+
+def consecutive_refreshes(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The facts after two scheduled refreshes, the second with newly landed replies."""
+    store_dir = store_dir or run_dir(spark, "consecutive_refreshes")
+    refresh_store(spark, tables_dir, store_dir)
+    landed = as_raw_counts(ingest_fact_replies(spark, tables_dir, f"{store_dir}/landing"))
+    raw = read_table(spark, tables_dir, "raw_counts").unionByName(landed)
+    return read_table(spark, refresh_store(spark, tables_dir, store_dir, raw), "facts_history")
+
+
+def repair_stored_facts(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The refreshed facts with seasons, tiers, totals and locations brought up to date."""
+    store_dir = store_dir or run_dir(spark, "repair_stored_facts")
+    held = refresh_store(spark, tables_dir, store_dir)
+    cache = read_table(spark, held, "geo_cache")
+    repaired = repair.repair_facts(read_table(spark, held, "facts_history"), cache)
+    folder = store.publish(spark, store_dir, {"facts_history": repaired, "geo_cache": cache})
+    return read_table(spark, folder, "facts_history")
+
+
 def full_load_facts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the stored fact table from every landed year, without the stored history."""
     out_dir = out_dir or run_dir(spark, "full_load_facts")

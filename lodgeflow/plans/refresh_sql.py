@@ -78,9 +78,7 @@ KEY_MATCH = (
     "AND t.year = s.year AND t.month = s.month"
 )
 
-MERGE_FACTS_SQL = (
-    GEO_OVER_LATEST
-    + f"""
+MERGED_FACTS = f"""
 SELECT t.destination, t.definition, t.market, t.year, t.month,
        CASE WHEN s.destination IS NOT NULL THEN s.value ELSE t.value END AS value,
        t.date, t.city_category, t.season, t.country, t.latitude, t.longitude
@@ -89,9 +87,73 @@ UNION ALL
 SELECT {STORED} FROM backfilled s
 WHERE NOT EXISTS (SELECT 1 FROM facts_history t WHERE {KEY_MATCH})
 """
-)
+MERGE_FACTS_SQL = GEO_OVER_LATEST + MERGED_FACTS
 REFRESH_FACTS_SQL = MERGE_FACTS_SQL
 
+# The merge of a store: refreshed rows that share the key of a stored row are set aside.
+REFRESH_STORE_SQL = (
+    GEO_OVER_LATEST
+    + f""",
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY destination, definition, market, year, month) AS copies
+  FROM backfilled
+),
+clear AS (
+  SELECT * FROM counted s
+  WHERE copies = 1 OR NOT EXISTS (SELECT 1 FROM facts_history t WHERE {KEY_MATCH})
+)
+"""
+    + MERGED_FACTS.replace("backfilled", "clear")
+)
+
+REPAIR_STORED_FACTS_SQL = (
+    GEO_OVER_LATEST
+    + f""",
+stored AS ({MERGED_FACTS}),
+figures AS (
+  SELECT DISTINCT destination, definition, market, year, month, value FROM stored
+  WHERE month BETWEEN 1 AND 13
+),
+series AS (
+  SELECT destination, definition, market, year,
+         coalesce(list(DISTINCT month) FILTER (value IS NOT NULL AND month <= 12), []) AS held,
+         sum(value) FILTER (month <= 12) AS in_months, sum(value) FILTER (month = 13) AS in_year
+  FROM figures GROUP BY ALL
+),
+all_rows AS (
+  SELECT f.*, s.held FROM figures f JOIN series s
+    ON f.destination IS NOT DISTINCT FROM s.destination
+   AND f.definition IS NOT DISTINCT FROM s.definition
+   AND f.market IS NOT DISTINCT FROM s.market AND f.year IS NOT DISTINCT FROM s.year
+  UNION ALL
+  SELECT destination, definition, market, year, 99, in_months, held FROM series WHERE len(held) = 12
+),
+places AS (
+  SELECT destination, max(country) AS country, max(latitude) AS latitude, max(longitude) AS longitude
+  FROM stored GROUP BY destination
+)
+SELECT r.destination, r.definition, r.market, r.year, r.month, CAST(r.value AS BIGINT) AS value,
+       CASE r.month WHEN 99 THEN make_date(r.year, 1, 1) WHEN 13 THEN make_date(r.year, 12, 31)
+                    ELSE make_date(r.year, r.month, 1) END AS date,
+       CASE WHEN EXISTS (
+         SELECT 1 FROM series s
+         WHERE s.market = 'Total foreign and domestic' AND coalesce(s.in_months, s.in_year) >= 2000000
+           AND s.destination IS NOT DISTINCT FROM r.destination
+           AND s.definition IS NOT DISTINCT FROM r.definition AND s.year IS NOT DISTINCT FROM r.year
+       ) THEN 'Premier League City' ELSE 'Second Division City' END AS city_category,
+       CASE WHEN r.month >= 13 THEN 'Full year'
+            WHEN r.month IN (12, 1, 2) AND list_has_all(r.held, [12, 1, 2]) THEN 'Winter'
+            WHEN r.month IN (3, 4, 5) AND list_has_all(r.held, [3, 4, 5]) THEN 'Spring'
+            WHEN r.month IN (6, 7, 8) AND list_has_all(r.held, [6, 7, 8]) THEN 'Summer'
+            WHEN r.month IN (9, 10, 11) AND list_has_all(r.held, [9, 10, 11]) THEN 'Fall' END AS season,
+       coalesce(c.country, p.country) AS country, coalesce(c.latitude, p.latitude) AS latitude,
+       coalesce(c.longitude, p.longitude) AS longitude
+FROM all_rows r
+LEFT JOIN places p ON p.destination IS NOT DISTINCT FROM r.destination
+LEFT JOIN upserted c ON c.destination = r.destination
+"""
+)
+
 MERGE_FACTS_CHANGES_SQL = (
     GEO_OVER_LATEST
     + f"""

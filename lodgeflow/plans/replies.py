@@ -114,18 +114,18 @@ def xml_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _code_replies(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    replies = read_table(spark, tables_dir, "code_replies").filter(F.col("list_kind") == kind)
-    return xml.parse_replies(replies, xml.CODE_DOCUMENT)
+    return read_table(spark, tables_dir, "code_replies").filter(F.col("list_kind") == kind)
 
 
 def xml_destination_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destination list items (elements with both a code and a label) of landed list pages."""
-    return xml.code_items(_code_replies(spark, tables_dir, "destinations"), "list.item")
+    return xml.listed_items(_code_replies(spark, tables_dir, "destinations"))
 
 
 def xml_market_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market list entries, one per ``<data>`` element of the landed market list."""
-    return xml.code_items(_code_replies(spark, tables_dir, "markets"), "alldata.data", False)
+    parsed = xml.parse_replies(_code_replies(spark, tables_dir, "markets"), xml.CODE_DOCUMENT)
+    return xml.market_items(parsed)
 
 
 def _with_positions(items: DataFrame) -> DataFrame:

@@ -218,18 +218,26 @@ def population_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def code_items(parsed: DataFrame, path: str, require_both: bool = True) -> DataFrame:
-    """``(reply_id, ordinal, code, label)`` for every element at ``path`` with both children.
+def market_items(parsed: DataFrame) -> DataFrame:
+    """``(reply_id, ordinal, code, label)`` for every ``<data>`` element of a market list."""
+    return _numbered(parsed.filter(F.col("reason").isNull()), F.col("doc.alldata.data"))
 
-    ``path`` is ``list.item`` for paged destination lists and ``alldata.data`` for the market
-    list; elements lacking a code or a label (such as the ``<meta>`` block) are skipped before
-    ordinals are assigned.
+
+def listed_items(replies: DataFrame) -> DataFrame:
+    """``(reply_id, ordinal, code, label)`` for every element, at any depth, that has both.
+
+    Other elements (such as the ``<meta>`` block) are skipped before ordinals are assigned. An
+    element of the list never lies between the code and the label of another one.
     """
-    usable = parsed.filter(F.col("reason").isNull())
-    items = F.col(f"doc.{path}")
-    if require_both:
-        items = F.filter(items, lambda e: e["code"].isNotNull() & e["label"].isNotNull())
-    exploded = usable.select("reply_id", F.posexplode(items).alias("_pos", "e"))
+    parsed = parse_replies(replies.withColumn("text", body_text()), CODE_DOCUMENT)
+    item = "//*[code[1]/text() and label[1]/text()]"
+    found = [F.xpath("text", F.lit(f"{item}/{c}[1]/text()[1]")).alias(c) for c in ("code", "label")]
+    usable = F.col("reason").isNull()  # a malformed text would stop the search with an error
+    return _numbered(parsed.filter(usable), F.when(usable, F.arrays_zip(*found)))
+
+
+def _numbered(replies: DataFrame, items: Column) -> DataFrame:
+    exploded = replies.select("reply_id", F.posexplode(items).alias("_pos", "e"))
     return exploded.select(
         "reply_id",
         (F.col("_pos") + 1).cast("bigint").alias("ordinal"),

@@ -77,6 +77,7 @@ CASES = [
     (refresh.merge_facts_changes, refresh_sql.MERGE_FACTS_CHANGES_SQL),
     (refresh.facts_key_conflicts, refresh_sql.FACTS_KEY_CONFLICTS_SQL),
     (refresh.full_load_facts, refresh_sql.FULL_LOAD_FACTS_SQL),
+    (refresh.repair_stored_facts, refresh_sql.REPAIR_STORED_FACTS_SQL),
     (reports.bed_nights_per_capita, reports_sql.BED_NIGHTS_PER_CAPITA_SQL),
     (reports.destination_ranking, reports_sql.DESTINATION_RANKING_SQL),
     (reports.full_year_estimates, reports_sql.FULL_YEAR_ESTIMATES_SQL),

@@ -153,6 +153,21 @@ def test_hand_written_reply(spark):
 def test_latin1_label_decodes(spark):
     body = '<result><alldata><data><code>ZRH</code><label>Zürich</label></data></alldata></result>'
     df = spark.createDataFrame([(1, body.encode("latin-1"))], "reply_id long, body binary")
-    items = xml.code_items(xml.parse_replies(df, xml.CODE_DOCUMENT), "alldata.data", False)
+    items = xml.market_items(xml.parse_replies(df, xml.CODE_DOCUMENT))
     assert [r.label for r in items.collect()] == ["Zürich"]
     assert items.filter(F.col("code") == "ZRH").count() == 1
+
+
+def test_list_items_are_found_at_any_depth(spark):
+    # made-up list replies for the test: items under two parents, and a truncated one
+    doc = (
+        '<?xml version="1.0" encoding="ISO-8859-1"?><reply><meta><code>7</code></meta>'
+        "<list><item><code>A</code><label>Århus &amp; Ø</label></item></list>"
+        "<more><page><entry><label>Bern</label><code>B</code></entry></page></more>"
+        "<city><code>C</code><label>Cork</label></city></reply>"
+    )
+    bodies = [(1, doc.encode("latin-1")), (2, doc[:150].encode("latin-1"))]
+    items = xml.listed_items(spark.createDataFrame(bodies, "reply_id long, body binary"))
+    assert sorted(map(tuple, items.collect())) == [
+        (1, 1, "A", "Århus & Ø"), (1, 2, "B", "Bern"), (1, 3, "C", "Cork"),
+    ]
