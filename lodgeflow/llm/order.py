@@ -14,11 +14,14 @@ def with_running_total(rows: DataFrame, group: str, key: str, value: Column, out
 
     Rows are in a fixed random order by a hash of ``key``. A group is cut along that order into
     buckets that are summed on their own and then shifted by the totals of the buckets before.
+    There may be some hundreds of groups, of any size.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("_buckets"))
+    sizes = sizes.withColumnRenamed(group, "_group")
     spread = F.shiftrightunsigned(F.xxhash64(key), 33)  # 31 bits
     bucketed = (
-        rows.join(sizes.withColumnRenamed(group, "_group"), F.col(group) == F.col("_group"))
+        # a shuffled join would bring each group into one task, and the sums would stay there
+        rows.join(F.broadcast(sizes), F.col(group) == F.col("_group"))
         .withColumn("_bucket", F.shiftright(spread * F.col("_buckets"), 31))
         .withColumn("_value", value.cast("long"))
         .drop("_group", "_buckets")
