@@ -39,8 +39,9 @@ CONCENTRATION_STEPS = 4
 CONSISTENCY = 1.486
 
 #: Each measure, and a difference in it that says nothing about quality. Many measures are zero
-#: for most documents; without this floor the first deviation would be infinitely far away.
-FLOORS = {"word_length": 0.05, "symbols": 0.3, "repeated_lines": 0.5, "repeated_words": 0.15}
+#: for most documents; without this floor the first deviation would be infinitely far away. Half a
+#: text in repeated words, or in repeated lines of up to ten words, is beyond the limit by itself.
+FLOORS = {"word_length": 0.05, "symbols": 0.3, "repeated_lines": 0.3, "repeated_words": 0.08}
 MEASURES = list(FLOORS)
 
 #: Squared distance that one in a million documents exceeds if measures are normal.
