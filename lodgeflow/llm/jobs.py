@@ -5,10 +5,26 @@ Results are small columns that stand for the operators' outputs, such as counts
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import bpe, chat, html_text, mixing, near_documents, near_vectors, passages, quality, shards, warc
+from lodgeflow.llm import (
+    bpe,
+    byte_bpe,
+    chat,
+    code_vectors,
+    html_text,
+    manifest,
+    mixing,
+    near_documents,
+    near_vectors,
+    passages,
+    quality,
+    shards,
+    warc,
+)
 from lodgeflow.session import run_dir, stage
 
 
@@ -99,3 +115,45 @@ def shard_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof that it belongs to the table, checked with the line ends of every other one lost.
+
+    Documents whose id has an even checksum are checked without their line ends, so only those among them
+    that have none still lead to the root.
+    """
+    text = F.col("text")
+    halved = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    changed = F.when(halved, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    stored = manifest.build_manifest(spark, table(spark, tables_dir, "documents"), changed)
+    digests = {"leaf": "leaf", "subroot": "subroot", "root": "root", "proof_sha256": "proof", "folded_root": "folded"}
+    return stored.proofs().select(
+        "doc_id",
+        *[F.lower(F.hex(column)).alias(name) for name, column in digests.items()],
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
+def encode_bytes_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document's byte-level token ids and of the text decoded from them."""
+    encoded = byte_bpe.encode(table(spark, tables_dir, "documents"))
+    return byte_bpe.decode(encoded).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's code and error, and the errors of its label and a digest of the codebooks."""
+    coded, books = code_vectors.compress(spark, table(spark, tables_dir, "embeddings"))
+    components = [str(x) for book in books for x in book.ravel().tolist()]
+    return code_vectors.error_by_label(stage(spark, coded, "vector_codes")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(",".join(components).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
