@@ -29,6 +29,7 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -37,12 +38,12 @@ from lodgeflow.llm.batches import slices
 #: What the vocabulary was trained on: contractions, and words, numbers and symbols with one space before.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: These bound a worker's memory: letters split at a time, bytes merged at a time, rows that one
+#: These bound a worker's memory: bytes of text encoded at a time, bytes merged at a time, rows that one
 #: recursive query may leave behind, tokens decoded at a time, and bytes of pieces remembered.
-SLICE_CHARS = 2_000_000
+SLICE_BYTES = 2_000_000
 MERGED_BYTES = 500_000
-LEFT_ROWS = 8_000_000
-DECODED_TOKENS = 1_000_000
+LEFT_ROWS = 4_000_000
+DECODED_TOKENS = 250_000
 MEMO_BYTES = 64_000_000
 #: Python's own bytes per remembered piece.
 MEMO_ENTRY = 200
@@ -131,30 +132,24 @@ class ByteVocabulary:
                 yield w, packed[4 * a : 4 * b]
             rows = {name: column[unfinished] for name, column in rows.items()}
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each whole text."""
-        for part in slices(texts, SLICE_CHARS):
-            split = [self.pattern.findall(text) for text in part]
-            if self.memo_bytes > MEMO_BYTES:
-                self.memo, self.memo_bytes = {}, 0
-            unknown = set().union(*split) - self.memo.keys()
-            for words in slices(unknown, MERGED_BYTES):
-                for i, ids in self.merge([w.encode() for w in words]):
-                    self.memo[words[i]] = ids
-                    self.memo_bytes += len(words[i]) + len(ids) + MEMO_ENTRY
-            for pieces in split:
-                yield b"".join([self.memo[p] for p in pieces])
-
-    def decode(self, texts: Iterable[np.ndarray]) -> Iterator[bytes]:
-        """The bytes of each text's ids."""
-        for part in slices(texts, DECODED_TOKENS):
-            sizes = [len(ids) for ids in part]
-            text = np.repeat(np.arange(len(part), dtype=np.int32), sizes)
-            token = np.concatenate(part).astype(np.int32)
-            self.load("tokens_of_texts", text=text, place=np.arange(len(text)), token=token)
-            decoded = dict(self.database.execute(DECODE_SQL).fetchall())
-            for i in range(len(part)):
-                yield decoded.get(i, "").encode("latin-1")
+        split = [self.pattern.findall(text) for text in texts]
+        if self.memo_bytes > MEMO_BYTES:
+            self.memo, self.memo_bytes = {}, 0
+        unknown = set().union(*split) - self.memo.keys()
+        for words in slices(unknown, MERGED_BYTES):
+            for i, ids in self.merge([w.encode() for w in words]):
+                self.memo[words[i]] = ids
+                self.memo_bytes += len(words[i]) + len(ids) + MEMO_ENTRY
+        return [b"".join([self.memo[p] for p in pieces]) for pieces in split]
+
+    def decode(self, tokens: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The bytes of each text, whose ids stand one after another; ``sizes`` gives their numbers."""
+        text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.load("tokens_of_texts", text=text, place=np.arange(len(text)), token=tokens)
+        decoded = dict(self.database.execute(DECODE_SQL).fetchall())
+        return [decoded.get(i, "").encode("latin-1") for i in range(len(sizes))]
 
 
 @lru_cache(maxsize=1)
@@ -167,16 +162,24 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def parts(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Successive rows of a batch whose sizes together just reach ``most``."""
+    known = sizes.fill_null(0).to_pylist()
+    for rows in slices(range(len(known)), most, known.__getitem__):
+        yield batch.slice(rows[0], len(rows))
+
+
 def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of every whole ``text``."""
     path = path or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [*vocabulary(path).encode(t.as_py() or "" for t in batch.column("text"))]
-            stops = np.cumsum([0, *[len(p) // 4 for p in packed]]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(stops, np.frombuffer(b"".join(packed), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+            for part in parts(batch, pc.binary_length(batch.column("text")), SLICE_BYTES):
+                packed = vocabulary(path).encode([text or "" for text in part.column("text").to_pylist()])
+                stops = np.cumsum([0, *[len(p) // 4 for p in packed]]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(stops, np.frombuffer(b"".join(packed), "<i4"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     source = documents.select("doc_id", "text")
     kind = source.schema["doc_id"].dataType.simpleString()
@@ -189,11 +192,12 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            values, stops = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-            texts = vocabulary(path).decode(values[a:b] for a, b in zip(stops[:-1], stops[1:], strict=True))
-            columns = [batch.column("doc_id"), ids, pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
+            for part in parts(batch, pc.list_value_length(batch.column("ids")), DECODED_TOKENS):
+                ids = part.column("ids")
+                sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
+                texts = vocabulary(path).decode(ids.flatten().to_numpy(zero_copy_only=False), sizes)
+                columns = [part.column("doc_id"), ids, pa.array(texts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
 
     source = encoded.select("doc_id", "ids")
     kind = source.schema["doc_id"].dataType.simpleString()

@@ -36,9 +36,10 @@ def test_equals_the_library_and_decodes(spark):
 
 def test_long_words_go_on_in_further_queries(monkeypatch):
     known = byte_bpe.vocabulary(byte_bpe.default_vocabulary())
-    whole = [*known.encode(["antidisestablishmentarianism" * 9 + " short"])]
+    text = "antidisestablishmentarianism" * 9 + " short"
+    whole = known.encode([text])
     monkeypatch.setattr(byte_bpe, "LEFT_ROWS", 1)
     known.memo = {}
-    assert [*known.encode(["antidisestablishmentarianism" * 9 + " short"])] == whole
-    decoded = [*known.decode([np.frombuffer(whole[0], "<i4"), np.zeros(0, np.int32)])]
-    assert decoded == [b"antidisestablishmentarianism" * 9 + b" short", b""]
+    assert known.encode([text]) == whole
+    tokens = np.frombuffer(whole[0], "<i4")
+    assert known.decode(tokens, np.array([len(tokens), 0])) == [text.encode(), b""]
