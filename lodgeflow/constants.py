@@ -4,12 +4,13 @@ These values define what the published tables mean, so they are stated once here
 takes them as overridable defaults.
 """
 
-# Country and region codes that the destination code list carries but that are not cities,
-# in the order the statistics provider lists them.
-BLOCKED_DESTINATION_CODES = (
-    "AD AT BE BG HR CY CZ DK EE FI FR GE DE GR HU IS IE IT LV LT LU MT ME NL NO PL PT RO RU SM RS "
-    "SK SI ES SE CH TR UA UK BU KA FO BEFLBRU NI SA ST TI OB VO WI NG JER"
-).split()
+# Country and region codes that the destination code list carries but that are not cities.
+BLOCKED_DESTINATION_CODES = [
+    "AD", "AT", "BE", "BG", "HR", "CY", "CZ", "DK", "EE", "FI", "FR", "GE", "DE", "GR", "HU",
+    "IS", "IE", "IT", "LV", "LT", "LU", "MT", "ME", "NL", "NO", "PL", "PT", "RO", "RU", "SM",
+    "RS", "SK", "SI", "ES", "SE", "CH", "TR", "UA", "UK", "BU", "KA", "FO", "BEFLBRU", "NI",
+    "SA", "ST", "TI", "OB", "VO", "WI", "NG", "JER",
+]
 
 # Market codes that are not real source markets.
 BLOCKED_MARKET_CODES = ["NG"]

@@ -154,11 +154,10 @@ def population_growth(population: DataFrame) -> DataFrame:
     )
 
 
-def destination_ranking(facts: DataFrame, top: int = 10) -> DataFrame:
-    """League table of destinations by full-year bed nights per year and definition.
+def full_year_bed_nights(facts: DataFrame) -> DataFrame:
+    """The total market's bed nights per year, definition and destination.
 
-    The computed full-year figure comes before the supplied one. Ties share a rank, and all rows
-    of rank ``top`` or better are given, with the rank of the year before among all destinations.
+    The computed full-year figure comes before the supplied one.
     """
     yearly = facts.filter(
         F.col("month").isin(ANNUAL_MONTH, FULL_YEAR_MONTH)
@@ -167,9 +166,18 @@ def destination_ranking(facts: DataFrame, top: int = 10) -> DataFrame:
         & F.col("value").isNotNull()
     )
     best = lambda month: F.max(F.when(F.col("month") == month, F.col("value")))
-    figures = yearly.groupBy("year", "definition", "destination").agg(
+    return yearly.groupBy("year", "definition", "destination").agg(
         F.coalesce(best(FULL_YEAR_MONTH), best(ANNUAL_MONTH)).alias("value")
     )
+
+
+def destination_ranking(facts: DataFrame, top: int = 10) -> DataFrame:
+    """League table of destinations by full-year bed nights per year and definition.
+
+    The computed full-year figure comes before the supplied one. Ties share a rank, and all rows
+    of rank ``top`` or better are given, with the rank of the year before among all destinations.
+    """
+    figures = full_year_bed_nights(facts)
     by_value = Window.partitionBy("year", "definition").orderBy(F.desc("value"))
     ranked = figures.withColumn("rank", F.rank().over(by_value).cast("bigint"))
     previous = ranked.select(
@@ -226,3 +234,61 @@ def full_year_estimates(facts: DataFrame) -> DataFrame:
     return estimates.join(totals, ["destination", "definition", "year"], "left").select(
         *SERIES, "months", "to_date", "estimate", "expected_category"
     )
+
+
+def country_rollup(facts: DataFrame) -> DataFrame:
+    """Full-year bed nights and arrivals by market for every destination, every country and in all.
+
+    A destination counts once, with its highest computed figure, or its highest supplied one if it has
+    no other. Markets are never added up, as the all-market total is one of them.
+    """
+    countries = facts.groupBy("destination").agg(F.max("country").alias("country"))
+    measure = F.substring("definition", 1, 1)
+    yearly = facts.withColumn("measure", measure).filter(
+        F.col("month").isin(ANNUAL_MONTH, FULL_YEAR_MONTH) & F.col("value").isNotNull() & F.col("measure").isin("N", "A")
+    )
+    best = [F.max(F.when(F.col("month") == month, F.col("value"))) for month in (FULL_YEAR_MONTH, ANNUAL_MONTH)]
+    figures = yearly.groupBy("measure", "year", "market", "destination").agg(F.coalesce(*best).alias("value"))
+    shared = [F.col(c) for c in ("measure", "year", "market")]
+    country, destination = F.col("country"), F.col("destination")
+    levels = [[*shared, country, destination], [*shared, country], shared]
+    rolled = figures.join(countries, "destination").groupingSets(levels, *levels[0])
+    summed = rolled.agg(
+        F.sum("value").alias("value"),
+        F.count("*").alias("destinations"),
+        F.when(F.grouping("destination") == 0, "destination")
+        .when(F.grouping("country") == 0, "country")
+        .otherwise("all")
+        .alias("level"),
+    )
+    return summed.select("level", "measure", "year", "market", "country", "destination", "value", "destinations")
+
+
+def average_stay(facts: DataFrame) -> DataFrame:
+    """Bed nights per arrival by destination, scope, market and year, and the change from the year before.
+
+    A definition's scope is all but its first letter, so bed nights and arrivals of the same places belong
+    together. Only months with both figures count. The change compares months counted in both years.
+    """
+    key = ["destination", "scope", "market", "year"]
+    highest = lambda letter: F.max(F.when(F.col("definition").startswith(letter), F.col("value")))
+    monthly = (
+        facts.filter(F.col("month").between(1, 12) & F.substring("definition", 1, 1).isin("N", "A"))
+        .withColumn("scope", F.expr("substring(definition, 2)"))
+        .groupBy(*key, "month")
+        .agg(highest("N").alias("nights"), highest("A").alias("arrivals"))
+        .filter(F.col("nights").isNotNull() & (F.col("arrivals") > 0))
+    )
+    earlier = monthly.withColumn("year", F.col("year") + 1).withColumnsRenamed(
+        {"nights": "earlier_nights", "arrivals": "earlier_arrivals"}
+    )
+    both = monthly.join(earlier, [*key, "month"], "left")
+    compared = F.col("earlier_arrivals").isNotNull()
+    stay = lambda nights, arrivals: F.sum(F.when(compared, F.col(nights))) / F.sum(F.when(compared, F.col(arrivals)))
+    return both.groupBy(*key).agg(
+        F.count("*").alias("months"),
+        F.sum("nights").alias("bed_nights"),
+        F.sum("arrivals").alias("arrivals"),
+        (F.sum("nights") / F.sum("arrivals")).alias("average_stay"),
+        (stay("nights", "arrivals") - stay("earlier_nights", "earlier_arrivals")).alias("change"),
+    )

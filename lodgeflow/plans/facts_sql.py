@@ -5,11 +5,9 @@ and set membership instead of the month bit masks of the Spark plan, so tests ca
 two. Views are named after the tables: ``raw_counts``, ``destination_codes``, ``market_codes``.
 """
 
-BLOCKED_DESTINATIONS_SQL = (
-    "'AD','AT','BE','BG','HR','CY','CZ','DK','EE','FI','FR','GE','DE','GR','HU','IS','IE','IT',"
-    "'LV','LT','LU','MT','ME','NL','NO','PL','PT','RO','RU','SM','RS','SK','SI','ES','SE','CH',"
-    "'TR','UA','UK','BU','KA','FO','BEFLBRU','NI','SA','ST','TI','OB','VO','WI','NG','JER'"
-)
+from lodgeflow.constants import BLOCKED_DESTINATION_CODES
+
+BLOCKED_DESTINATIONS_SQL = ", ".join(f"'{code}'" for code in BLOCKED_DESTINATION_CODES)
 
 CODE_LISTS_SQL = f"""
 excluded AS (

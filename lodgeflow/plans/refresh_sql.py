@@ -187,3 +187,30 @@ FROM src s JOIN tgt t
  AND t.year = s.year AND t.month = s.month
 """
 )
+
+RELABEL_STORED_FACTS_SQL = (
+    GEO_OVER_LATEST
+    + f""",
+stored AS ({MERGED_FACTS}),
+renames AS (
+  SELECT x.list_kind, x.label, max(x.pos) AS pos,
+         CASE WHEN x.label NOT IN (SELECT label FROM effective e WHERE e.list_kind = x.list_kind)
+               AND count(DISTINCT e.label) = 1 THEN min(e.label) ELSE x.label END AS now
+  FROM excluded x JOIN effective e ON e.list_kind = x.list_kind AND e.code = x.code
+  GROUP BY x.list_kind, x.label
+),
+renamed AS (
+  SELECT s.*, coalesce(d.now, s.destination) AS new_destination, coalesce(m.now, s.market) AS new_market,
+         rank() OVER (
+           PARTITION BY coalesce(d.now, s.destination), s.definition, coalesce(m.now, s.market), s.year, s.month
+           ORDER BY d.pos DESC NULLS LAST, m.pos DESC NULLS LAST, s.destination DESC, s.market DESC
+         ) AS place
+  FROM stored s
+  LEFT JOIN renames d ON d.list_kind = 'destination' AND d.label = s.destination
+  LEFT JOIN renames m ON m.list_kind = 'market' AND m.label = s.market
+)
+SELECT new_destination AS destination, definition, new_market AS market, year, month, value, date, city_category,
+       season, country, latitude, longitude
+FROM renamed WHERE place = 1
+"""
+)

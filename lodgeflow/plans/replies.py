@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from lodgeflow.constants import (
 )
 from lodgeflow.operators import codes, landing
 from lodgeflow.plans.codes import last_per_key
-from lodgeflow.session import run_dir
+from lodgeflow.session import run_dir, stage
 from lodgeflow.sources import sinks, xml
 from lodgeflow.sources.tables import read_table
 
@@ -37,14 +36,18 @@ def as_of_year(spark: SparkSession, year: int | None = None) -> int:
     return int(spark.conf.get(AS_OF_YEAR_CONF, str(DEFAULT_AS_OF_YEAR)))
 
 
-def parsed_fact_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return xml.parse_replies(read_table(spark, tables_dir, "fact_replies"), xml.FACT_DOCUMENT)
+def parsed_fact_replies(
+    spark: SparkSession, tables_dir: str, replies: DataFrame | None = None
+) -> DataFrame:
+    landed = read_table(spark, tables_dir, "fact_replies") if replies is None else replies
+    return xml.parse_replies(landed, xml.FACT_DOCUMENT)
 
 
-def parsed_population_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return xml.parse_replies(
-        read_table(spark, tables_dir, "population_replies"), xml.POPULATION_DOCUMENT
-    )
+def parsed_population_replies(
+    spark: SparkSession, tables_dir: str, replies: DataFrame | None = None
+) -> DataFrame:
+    landed = read_table(spark, tables_dir, "population_replies") if replies is None else replies
+    return xml.parse_replies(landed, xml.POPULATION_DOCUMENT)
 
 
 def _rejects(parsed: DataFrame, source: str) -> DataFrame:
@@ -78,25 +81,24 @@ def landed_rows(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_fact_replies(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    batch_id: str | None = None,
+    replies: DataFrame | None = None,
 ) -> DataFrame:
     """Land the latest refresh: extract rows of the reply in force per request.
 
     Rejected replies go to ``<out_dir>/quarantine`` with their reason, and the extract rows are
-    appended to ``<out_dir>/landed_extract`` as one batch folder. The parsed replies are
-    persisted so each body is parsed once for both outputs; persisted blocks lost with an
-    executor are recomputed from the scan.
+    appended to ``<out_dir>/landed_extract`` as one batch folder. The parsed replies are staged, so
+    each body is parsed once for both outputs. ``replies`` takes the place of the landed table.
     """
     out_dir = out_dir or run_dir(spark, "ingest_fact_replies")
-    replies = read_table(spark, tables_dir, "fact_replies")
-    parsed = xml.parse_replies(replies, xml.FACT_DOCUMENT).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if batch_id is None:
-            batch_id = str(replies.agg(F.max("reply_id")).first()[0])
-        sinks.write_batch(_rejects(parsed, "fact_replies"), f"{out_dir}/quarantine", batch_id)
-        path = sinks.write_batch(landed_rows(parsed), f"{out_dir}/landed_extract", batch_id)
-    finally:
-        parsed.unpersist()
+    parsed = stage(spark, parsed_fact_replies(spark, tables_dir, replies), "parsed_replies")
+    if batch_id is None:
+        batch_id = str(parsed.agg(F.max("reply_id")).first()[0])
+    sinks.write_batch(_rejects(parsed, "fact_replies"), f"{out_dir}/quarantine", batch_id)
+    path = sinks.write_batch(landed_rows(parsed), f"{out_dir}/landed_extract", batch_id)
     return spark.read.parquet(path).select(*LANDED_COLUMNS)
 
 

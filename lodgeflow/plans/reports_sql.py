@@ -148,3 +148,71 @@ SELECT e.*, CASE WHEN t.estimate >= 2000000 THEN 'Premier League City'
 FROM e LEFT JOIN e t ON t.destination = e.destination AND t.definition = e.definition
   AND t.year = e.year AND t.market = 'Total foreign and domestic'
 """
+
+COUNTRY_ROLLUP_SQL = """
+WITH f AS (
+  SELECT left(definition, 1) AS measure, year, market, destination,
+         coalesce(max(value) FILTER (month = 99), max(value) FILTER (month = 13)) AS value
+  FROM facts_history
+  WHERE month IN (13, 99) AND value IS NOT NULL AND left(definition, 1) IN ('N', 'A')
+  GROUP BY ALL
+),
+c AS (SELECT destination, max(country) AS country FROM facts_history GROUP BY destination),
+d AS (SELECT * FROM f JOIN c USING (destination))
+SELECT 'destination' AS level, measure, year, market, country, destination, value, 1 AS destinations FROM d
+UNION ALL
+SELECT 'country', measure, year, market, country, NULL, CAST(sum(value) AS BIGINT), count(*) FROM d GROUP BY ALL
+UNION ALL
+SELECT 'all', measure, year, market, NULL, NULL, CAST(sum(value) AS BIGINT), count(*) FROM d GROUP BY ALL
+"""
+
+AVERAGE_STAY_SQL = """
+WITH f AS (
+  SELECT destination, definition, market, year, month, max(value) AS value FROM facts_history
+  WHERE month BETWEEN 1 AND 12 AND value IS NOT NULL GROUP BY ALL
+),
+m AS (
+  SELECT n.destination, n.definition[2:] AS scope, n.market, n.year, n.month, n.value AS nights, a.value AS arrivals
+  FROM f n JOIN f a ON a.definition = 'A' || n.definition[2:] AND a.destination = n.destination
+   AND a.market = n.market AND a.year = n.year AND a.month = n.month
+  WHERE n.definition LIKE 'N%' AND a.value > 0
+),
+c AS (
+  SELECT t.destination, t.scope, t.market, t.year,
+         sum(t.nights) / sum(t.arrivals) - sum(p.nights) / sum(p.arrivals) AS change
+  FROM m t JOIN m p ON p.destination = t.destination AND p.scope = t.scope AND p.market = t.market
+   AND p.year = t.year - 1 AND p.month = t.month
+  GROUP BY ALL
+)
+SELECT m.destination, m.scope, m.market, m.year, count(*) AS months, CAST(sum(nights) AS BIGINT) AS bed_nights,
+       CAST(sum(arrivals) AS BIGINT) AS arrivals, sum(nights) / sum(arrivals) AS average_stay, any_value(change) AS change
+FROM m LEFT JOIN c ON c.destination = m.destination AND c.scope = m.scope AND c.market = m.market AND c.year = m.year
+GROUP BY m.destination, m.scope, m.market, m.year
+"""
+
+NEARBY_DESTINATIONS_SQL = """
+WITH y AS (
+  SELECT year, definition, destination,
+         coalesce(max(value) FILTER (month = 99), max(value) FILTER (month = 13)) AS value
+  FROM facts_history
+  WHERE market = 'Total foreign and domestic' AND definition LIKE 'N%' AND month IN (13, 99)
+  GROUP BY ALL
+),
+l AS (
+  SELECT destination, radians(max(latitude) FILTER (latitude BETWEEN -90 AND 90)) AS lat,
+         radians(max(longitude) FILTER (longitude BETWEEN -180 AND 180)) AS lon
+  FROM facts_history GROUP BY destination
+),
+r AS (
+  SELECT y.*, p.value AS before, lat, lon
+  FROM y JOIN y p ON p.destination = y.destination AND p.definition = y.definition AND p.year = y.year - 1
+  JOIN l ON l.destination = y.destination
+  WHERE y.value > 0 AND p.value > 0 AND lat IS NOT NULL AND lon IS NOT NULL
+)
+SELECT r.destination, r.definition, r.year, r.value / r.before - 1 AS growth, count(DISTINCT o.destination) AS neighbours,
+       sum(o.value) / sum(o.before) - 1 AS nearby_growth,
+       r.value / r.before - 1 - (sum(o.value) / sum(o.before) - 1) AS difference
+FROM r LEFT JOIN r o ON o.year = r.year AND o.destination <> r.destination
+ AND 6371 * acos(least(1, sin(r.lat) * sin(o.lat) + cos(r.lat) * cos(o.lat) * cos(r.lon - o.lon))) <= 100
+GROUP BY r.destination, r.definition, r.year, r.value, r.before
+"""

@@ -4,13 +4,18 @@ Replies are stored as ISO-8859-1 bytes next to the request that produced them. A
 *usable* when it is not an authentication error and is one well-formed XML document; every
 other reply is *rejected* with a reason, so it can be quarantined instead of parsed as data.
 
-``from_xml`` parses each body inside the JVM against a declared schema (no inference), keeps
-repeated elements as arrays in document order, and reports malformed bodies through a corrupt
-record column instead of failing the job.
+``from_xml`` parses each body against a declared schema (no inference), keeps repeated elements as
+arrays in document order, and reports malformed bodies through a corrupt record column instead of
+failing the job. Whether a body is a single document, and list items at any depth, take a small
+Python function.
 """
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +30,6 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-MISC = r"(?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*"
-FIRST_TAG = rf"^\ufeff?{MISC}(?:<!DOCTYPE[^>]*>{MISC})?<([^\s/>!?]+)"
-ONLY_MISC = rf"^\s*>{MISC}\z"
-EMPTY_ROOT = rf"/>{MISC}\z"
-
 VALUE = T.StructType([T.StructField("_VALUE", S), T.StructField("_month", S)])
 FACT_RECORD = T.StructType(
     [T.StructField(n, S) for n in ("destination", "content", "market", "year")]
@@ -71,23 +71,28 @@ def token_error(text: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def ends_with_root(text: Column) -> Column:
-    """True when only white space, comments or instructions follow the root element.
+@F.arrow_udf(T.BooleanType())
+def one_document(bodies: pa.Array) -> pa.Array:
+    """Whether each body is one well-formed document, with nothing but comments and the like around its root.
 
-    The root ends at its first closing tag, as replies never nest an element of its name in it.
+    ``from_xml`` stops reading at the end of the root element, so it takes no notice of what follows.
     """
-    root = F.regexp_extract(text, FIRST_TAG, 1)
-    start = F.instr(text, F.concat(F.lit("</"), root))
-    after_root = F.substr(text, start + F.length(root) + 2)
-    return F.when(start > 0, after_root.rlike(ONLY_MISC)).otherwise(text.rlike(EMPTY_ROOT))
+
+    def check(body: bytes | None) -> bool:
+        try:
+            expat.ParserCreate(REPLY_CHARSET).Parse(body or b"", True)
+        except expat.ExpatError:
+            return False
+        return True
+
+    return pa.array([check(body.as_py()) for body in bodies], pa.bool_())
 
 
 def parse_replies(replies: DataFrame, document: T.StructType) -> DataFrame:
     """Replies with ``doc`` (the parsed document) and ``reason`` (NULL when usable).
 
     ``reason`` is ``token`` for authentication errors and ``malformed`` for bodies that are not
-    one well-formed document: the parser flags truncated, empty and plain-text bodies, and the
-    root element must be followed by nothing but white space, comments and processing instructions.
+    one well-formed document.
     """
     text = body_text("body")
     # a generator is evaluated once, however many columns and filters use the parsed document
@@ -96,11 +101,11 @@ def parse_replies(replies: DataFrame, document: T.StructType) -> DataFrame:
             F.struct(
                 text.alias("_text"),
                 F.from_xml(text, document, XML_OPTIONS).alias("doc"),
-                ends_with_root(text).alias("_closed"),
+                F.col("_closed"),
             )
         )
     )
-    parsed = replies.select(*[c for c in replies.columns if c != "body"], once)
+    parsed = replies.withColumn("_closed", one_document("body")).select(*[c for c in replies.columns if c != "body"], once)
     well_formed = F.col(f"doc.{CORRUPT}").isNull() & F.col("doc").isNotNull() & F.col("_closed")
     reason = (
         F.when(token_error(F.col("_text")), F.lit("token"))
@@ -223,17 +228,28 @@ def market_items(parsed: DataFrame) -> DataFrame:
     return _numbered(parsed.filter(F.col("reason").isNull()), F.col("doc.alldata.data"))
 
 
+@F.arrow_udf(T.ArrayType(CODE_ITEM))
+def elements_with_code(bodies: pa.Array) -> pa.Array:
+    """The texts of ``code`` and ``label`` of every element, at any depth, that has both; NULL if malformed."""
+
+    def items(body: bytes | None) -> list[dict[str, str]] | None:
+        try:
+            root = ElementTree.fromstring(body or b"", ElementTree.XMLParser(encoding=REPLY_CHARSET))
+        except ElementTree.ParseError:
+            return None
+        pairs = ((e.find("code"), e.find("label")) for e in root.iter())
+        return [{"code": c.text or "", "label": n.text or ""} for c, n in pairs if c is not None and n is not None]
+
+    return pa.array([items(b.as_py()) for b in bodies], pa.list_(pa.struct([("code", pa.string()), ("label", pa.string())])))
+
+
 def listed_items(replies: DataFrame) -> DataFrame:
     """``(reply_id, ordinal, code, label)`` for every element, at any depth, that has both.
 
-    Other elements (such as the ``<meta>`` block) are skipped before ordinals are assigned. An
-    element of the list never lies between the code and the label of another one.
+    Other elements (such as the ``<meta>`` block) are skipped before ordinals are assigned.
     """
-    parsed = parse_replies(replies.withColumn("text", body_text()), CODE_DOCUMENT)
-    item = "//*[code[1]/text() and label[1]/text()]"
-    found = [F.xpath("text", F.lit(f"{item}/{c}[1]/text()[1]")).alias(c) for c in ("code", "label")]
-    usable = F.col("reason").isNull()  # a malformed text would stop the search with an error
-    return _numbered(parsed.filter(usable), F.when(usable, F.arrays_zip(*found)))
+    usable = replies.filter(~token_error(body_text()))
+    return _numbered(usable, elements_with_code("body"))
 
 
 def _numbered(replies: DataFrame, items: Column) -> DataFrame:

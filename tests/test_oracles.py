@@ -22,6 +22,7 @@ from lodgeflow.plans import (
     population_sql,
     refresh,
     refresh_sql,
+    replies,
     reports,
     reports_sql,
 )
@@ -65,6 +66,7 @@ CASES = [
     (population.population_basis, population_sql.POPULATION_BASIS_SQL),
     (population.population_targets, population_sql.POPULATION_TARGETS_SQL),
     (population.population_requests, population_sql.POPULATION_REQUESTS_SQL),
+    (replies.refresh_scope, population_sql.REFRESH_SCOPE_SQL),
     (geo.scan_geo_cache, refresh_sql.SCAN_GEO_CACHE_SQL),
     (geo.geo_lookup, refresh_sql.GEO_LOOKUP_SQL),
     (geo.geo_misses, refresh_sql.GEO_MISSES_SQL),
@@ -78,9 +80,13 @@ CASES = [
     (refresh.facts_key_conflicts, refresh_sql.FACTS_KEY_CONFLICTS_SQL),
     (refresh.full_load_facts, refresh_sql.FULL_LOAD_FACTS_SQL),
     (refresh.repair_stored_facts, refresh_sql.REPAIR_STORED_FACTS_SQL),
+    (refresh.relabel_stored_facts, refresh_sql.RELABEL_STORED_FACTS_SQL),
     (reports.bed_nights_per_capita, reports_sql.BED_NIGHTS_PER_CAPITA_SQL),
     (reports.destination_ranking, reports_sql.DESTINATION_RANKING_SQL),
     (reports.full_year_estimates, reports_sql.FULL_YEAR_ESTIMATES_SQL),
+    (reports.nearby_destinations, reports_sql.NEARBY_DESTINATIONS_SQL),
+    (reports.country_rollup, reports_sql.COUNTRY_ROLLUP_SQL),
+    (reports.average_stay, reports_sql.AVERAGE_STAY_SQL),
     (reports.year_over_year, reports_sql.YEAR_OVER_YEAR_SQL),
     (reports.market_shares, reports_sql.MARKET_SHARES_SQL),
     (reports.season_totals, reports_sql.SEASON_TOTALS_SQL),

@@ -150,6 +150,34 @@ def test_hand_written_reply(spark):
     ]
 
 
+def test_only_single_documents_are_usable(spark):
+    # made-up reply bodies for the test: unusual but well-formed ones, and some that are not one document
+    usable = {
+        "longer root name": "<all><alldata><data/></alldata></all>",
+        "closing tag in a comment": "<a><!-- </a> --><alldata/></a>",
+        "nested element of the root's name": "<data><alldata><data/></alldata></data>",
+        "white space after the root": "<a><alldata/></a>" + " " * 1_000_000,
+        "comment after the root": "<a/><!-- end -->",
+    }
+    refused = {
+        "two roots": "<a></a><a></a>",
+        "text after the root": "<a></a> more",
+        "no root": "",
+        "open root": "<a><alldata></alldata>",
+    }
+    rows = [(name, body.encode("latin-1")) for name, body in (usable | refused).items()]
+    parsed = xml.parse_replies(spark.createDataFrame(rows, "reply_id string, body binary"), xml.FACT_DOCUMENT)
+    reasons = {r.reply_id: r.reason for r in parsed.collect()}
+    assert reasons == dict.fromkeys(usable) | dict.fromkeys(refused, "malformed")
+
+
+def test_list_items_keep_empty_labels_and_whole_texts(spark):
+    # a made-up list reply for the test
+    body = "<r><i><code>1</code><label/></i><i><code><![CDATA[a]]>b</code><label>x<!-- c -->y</label></i></r>"
+    items = xml.listed_items(spark.createDataFrame([(1, body.encode())], "reply_id long, body binary"))
+    assert sorted(map(tuple, items.collect())) == [(1, 1, "1", ""), (1, 2, "ab", "xy")]
+
+
 def test_latin1_label_decodes(spark):
     body = '<result><alldata><data><code>ZRH</code><label>Zürich</label></data></alldata></result>'
     df = spark.createDataFrame([(1, body.encode("latin-1"))], "reply_id long, body binary")
