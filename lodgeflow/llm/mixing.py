@@ -1,18 +1,22 @@
 """Interleaving sources to target weights by Pfair scheduling.
 
-Time is cut into slots of one block of text, and into rounds of ``SLOTS`` slots; a source gets its
-weight's share of every round. Within a round of ``n`` slots, the ``i``-th of a source's ``k`` blocks
-is released at slot ``floor((i - 1) n / k)`` and due by slot ``ceil(i n / k)``. Each slot goes to the
-released block that is due first, which keeps every source less than one block away from its
-weight at all times. Rounds with the same sources are alike, so one schedule serves them all.
+Time is cut into slots of one block of text. Block ``i`` of a source with weight ``w`` is released at slot
+``i / w`` and due by slot ``(i + 1) / w``. Each slot goes to the released block that is due first, which keeps
+every source within a block of its weight.
+
+So that a long schedule need not be made in one piece, time is also cut into rounds of about ``SLOTS`` slots. By
+the end of round ``r`` a source has placed ``r * SLOTS * w`` blocks, rounded, so its rounding errors cancel and
+small sources get a slot every few rounds. Sources round up at different fractions, or many alike would all
+take their slots in the same round. Rounds are scheduled side by side. With dozens of sources, this rounding can
+take the largest one up to two blocks from its weight; the distance doesn't grow with time.
 
 A source that has run out leaves later rounds to the others, in proportion to their weights. Every
 document is placed; none is dropped or repeated. Without given weights, a source weighs the square
 root of its size, so small sources are seen more often early on.
 
-Documents without a source, of sources without a weight, or of sources too small for one slot per
-round form one common source ``''``, with what the others leave. A null text counts as empty. Order
-within a source is random but fixed. Ids must be distinct; an empty table gives no rows.
+Documents without a source are a source ``''``. With given weights, so are those of sources without one, with what the
+others leave. A null text counts as empty. Order within a source is random but fixed. Ids must be distinct;
+an empty table gives no rows. Only ``doc_id``, ``source`` and ``text`` are read, so other columns never clash.
 """
 
 from __future__ import annotations
@@ -23,12 +27,16 @@ from pyspark.sql import functions as F
 from lodgeflow.llm.order import with_running_total
 from lodgeflow.session import stage
 
-#: Slots per round: weights are kept to this precision, and no more sources can have their own.
+#: Slots per round, on which no result depends much; it bounds what one row of the schedule holds.
 SLOTS = 512
 BLOCK_BYTES = 1 << 16
+#: Multiples of it spread evenly between whole numbers, however many there are.
+GOLDEN_RATIO = 0.6180339887498949
 
-#: One round's schedule: every slot takes the index of the released source block that is due first.
-#: ``active`` lists the round's sources, ``slots`` is each one's share, ``n`` the round's length.
+#: One round's schedule: every slot takes the released block that is due first, or the next to be due if none
+#: is released. ``active`` lists the round's sources with the number of their ``blocks`` in it, and when the
+#: first one is released, ``since``, and how long each one takes, ``each``, as parts of the round. The round has
+#: ``n`` slots, and ``length`` if no source ran out in it.
 SCHEDULE = """
 aggregate(
   sequence(0, n - 1),
@@ -40,12 +48,13 @@ aggregate(
           transform(
             active,
             (a, i) -> named_struct(
-              'due', ceil((done.placed[i] + 1) * n / a.slots),
+              'early', (a.since + done.placed[i] * a.each) * length > slot,
+              'due', a.since + (done.placed[i] + 1) * a.each,
               'index', i,
-              'ready', done.placed[i] < a.slots AND floor(done.placed[i] * n / a.slots) <= slot
+              'left', done.placed[i] < a.blocks
             )
           ),
-          block -> block.ready
+          block -> block.left
         )
       ).index
     ),
@@ -59,42 +68,48 @@ aggregate(
 """
 
 
-def own_slots(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
-    """``source`` and ``slots`` per round of the sources that have at least one of their own."""
+def source_weights(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
+    """Each ``source`` with the ``queue`` it is read from and that queue's ``weight``; weights make 1 at most."""
     if weights is None:
         wanted = sizes.withColumn("weight", F.sqrt("bytes"))
         total = wanted.agg(F.sum("weight")).first()[0]
-        wanted = wanted.withColumn("weight", F.col("weight") / F.lit(total))
-    else:
-        named = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-        wanted = sizes.withColumn("weight", named[F.col("source")] / max(1.0, sum(weights.values())))
-    slots = F.round(F.col("weight") * SLOTS).cast("int")
-    return wanted.filter("source != ''").select("source", slots.alias("slots")).filter("slots >= 1")
+        return wanted.select("source", F.col("source").alias("queue"), F.col("weight") / F.lit(total))
+    total = max(1.0, sum(weights.values()))
+    shares = {source: weight / total for source, weight in weights.items() if weight > 0 and source}
+    named = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) if shares else F.lit(None).cast("map<string,double>")
+    own, rest = named[F.col("source")], max(1 / SLOTS, 1 - sum(shares.values()))
+    queue = F.when(own.isNotNull(), F.col("source")).otherwise("")
+    return sizes.select("source", queue.alias("queue"), F.coalesce(own, F.lit(rest)))
 
 
 def schedule(sources: DataFrame) -> DataFrame:
-    """Where each source's ``nth`` block of a round goes, for each span of rounds with equal sources.
-
-    ``sources`` gives each source's ``slots`` per round and the number of ``rounds`` it fills. A row
-    holds for rounds from ``since`` to before ``until``; these start at slot ``start``, a round has
-    ``n`` slots, and ``place`` is the block's slot within it. At most ``SLOTS`` sources and as many
-    spans: a table of bounded size.
-    """
-    every = sources.agg(F.sort_array(F.collect_list(F.struct("source", "slots", "rounds"))).alias("all"))
-    ends = F.sort_array(F.array_distinct("all.rounds"))
-    spans = every.select("all", ends.alias("ends"), F.posexplode(ends).alias("i", "until")).select(
-        "until",
-        F.coalesce(F.get("ends", F.col("i") - 1), F.lit(0)).alias("since"),
-        F.filter("all", lambda a: a["rounds"] >= F.col("until")).alias("active"),
+    """The ``slot`` of every ``block`` of each ``source``, which has a ``weight`` and a number of ``blocks``."""
+    per_round = F.col("weight") * SLOTS
+    last = F.ceil((F.col("blocks") + 1) / per_round)
+    number = F.row_number().over(Window.orderBy(F.desc("weight"), "source")) - 1  # one row per source
+    sources = sources.withColumn("ahead", (0.5 + number * GOLDEN_RATIO) % 1)
+    rounds = sources.select("source", "blocks", "ahead", per_round.alias("share"), F.explode(F.sequence(F.lit(1).cast("long"), last)).alias("round"))
+    placed = lambda r: F.least(F.floor(r * F.col("share") + F.col("ahead")), F.col("blocks"))
+    first = placed(F.col("round") - 1)
+    active = F.struct(
+        "source",
+        first.alias("first"),
+        (placed(F.col("round")) - first).alias("blocks"),
+        (first / F.col("share") - F.col("round") + 1).alias("since"),
+        (1 / F.col("share")).alias("each"),
+    )
+    made = rounds.select("round", "share", active.alias("active")).groupBy("round").agg(
+        F.sort_array(F.collect_list(F.when(F.col("active.blocks") > 0, F.col("active")))).alias("active"),
+        F.sum("active.blocks").cast("int").alias("n"),
+        F.sum("share").alias("length"),
     )
-    spans = spans.withColumn("n", F.aggregate("active.slots", F.lit(0), lambda a, b: a + b))
-    earlier = Window.orderBy("until").rowsBetween(Window.unboundedPreceding, -1)
-    length = (F.col("until") - F.col("since")) * F.col("n")
-    spans = spans.withColumn("start", F.coalesce(F.sum(length).over(earlier), F.lit(0)))
-    chosen = spans.select("*", F.posexplode(F.expr(SCHEDULE)).alias("place", "index"))
-    nth = F.row_number().over(Window.partitionBy("until", "index").orderBy("place")) - 1
-    source = F.col("active")[F.col("index")]["source"]
-    return chosen.select("since", "until", "start", "n", "place", source.alias("source"), nth.alias("nth"))
+    made = made.filter("n > 0")
+    earlier = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, -1)  # one row for some 512 blocks
+    made = made.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0))).repartition("round")
+    chosen = made.select("round", "active", "start", F.posexplode(F.expr(SCHEDULE)).alias("place", "index"))
+    nth = F.row_number().over(Window.partitionBy("round", "index").orderBy("place")) - 1
+    of = F.col("active")[F.col("index")]
+    return chosen.select(of["source"].alias("source"), (of["first"] + nth).alias("block"), (F.col("start") + F.col("place")).alias("slot"))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
@@ -104,23 +119,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame, weights: dict[str, fl
         "doc_id", F.coalesce("source", F.lit("")).alias("source"), size.cast("long").alias("bytes")
     )
     given = stage(spark, given, "mix_sizes")
-    own = stage(spark, own_slots(given.groupBy("source").agg(F.sum("bytes").alias("bytes")), weights), "mix_slots")
-    taken = own.agg(F.sum("slots")).first()[0] or 0
-    queues = given.join(own.withColumnRenamed("source", "queue"), F.col("source") == F.col("queue"), "left")
-    queues = queues.fillna({"queue": "", "slots": max(1, SLOTS - taken)})
-    placed = with_running_total(queues, "queue", "doc_id", F.col("bytes"), "before")
-    placed = stage(spark, placed, "mix_queues")
-    rounds = F.max(F.expr(f"before div {BLOCK_BYTES} div slots")) + 1
-    sources = placed.groupBy(F.col("queue").alias("source")).agg(F.first("slots").alias("slots"), rounds.alias("rounds"))
-    blocks = placed.withColumn("block", F.expr(f"before div {BLOCK_BYTES}")).alias("b")
-    held = F.expr(
-        "b.queue = s.source AND b.block % b.slots = s.nth "
-        "AND b.block div b.slots >= s.since AND b.block div b.slots < s.until"
-    )
-    return blocks.join(F.broadcast(schedule(sources).alias("s")), held).select(
-        "b.doc_id",
-        "b.source",
-        "b.bytes",
-        F.expr("s.start + (b.block div b.slots - s.since) * s.n + s.place").alias("slot"),
-        F.expr(f"b.before % {BLOCK_BYTES}").alias("offset"),
-    )
+    sizes = given.groupBy("source").agg(F.sum("bytes").alias("bytes"))
+    known = stage(spark, source_weights(sizes, weights).toDF("of", "queue", "weight"), "mix_weights")
+    queues = given.join(known, F.col("source") == F.col("of")).drop("of")
+    placed = stage(spark, with_running_total(queues, "queue", "doc_id", F.col("bytes"), "before"), "mix_queues")
+    block = F.expr(f"before div {BLOCK_BYTES}")
+    sources = placed.groupBy(F.col("queue").alias("source")).agg(F.first("weight").alias("weight"), (F.max(block) + 1).alias("blocks"))
+    slots = schedule(sources).toDF("queue", "block", "slot")
+    held = placed.withColumn("block", block).join(slots, ["queue", "block"])
+    return held.select("doc_id", "source", "bytes", "slot", F.expr(f"before % {BLOCK_BYTES}").alias("offset"))
