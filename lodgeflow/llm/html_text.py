@@ -7,8 +7,10 @@ sparsest element between that subtree and the body belong to the text too.
 
 Elements that are never article text are left out before measuring: scripts, styles, forms,
 navigation, asides, page headers and footers, hidden elements, and those whose class, id or role
-says menu, advert, notice, sidebar, comments and the like. Where the densest subtree lies in an
-``article`` or ``main`` element, the whole of that element is taken, so short paragraphs stay.
+says menu, advert, notice, sidebar, comments and the like. Only whole names count: ``no-sidebar`` and
+``elementor-widget`` say nothing. An element that holds the page's article is never left out for its name.
+Where the densest subtree lies in an ``article`` or ``main`` element, the whole of that element is
+taken. Paragraphs, headings and lists right beside the subtree belong to the text however short they are.
 
 Null and empty pages, and pages without text, give an empty text. Unclosed and stray tags are
 tolerated the way browsers do. Repeated pages are extracted each time.
@@ -46,6 +48,16 @@ BOILERPLATE_NAMES = frozenset(
     "promoted promotion recommended related replies respond share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar topbar widget widgets".split()
 )
+#: Words that say no more than where an element stands, beside one that says what it is.
+NEUTRAL_NAMES = frozenset(
+    "area bar block bottom box col column container global group inner item items left links list main outer page "
+    "post posts primary right row secondary section site slot top unit wrapper".split()
+)
+#: What a page's head may hold; anything else begins its body.
+HEAD_ELEMENTS = frozenset("base link meta noscript script style template title".split())
+TEXT_BLOCKS = frozenset("blockquote dl h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
+#: An element with more of the page's text than this holds the article, if nothing else says where it is.
+MOST_TEXT = 0.9
 WORD_BREAK = re.compile(r"[^a-z0-9]+")
 CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -53,10 +65,10 @@ CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 class Node:
     """An element: its texts and child elements in page order, and the figures of its subtree."""
 
-    __slots__ = ("tag", "parent", "items", "letters", "tags", "link_letters", "link_tags", "density")
+    __slots__ = ("tag", "parent", "items", "named", "letters", "tags", "link_letters", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent, self.items = tag, parent, []
+    def __init__(self, tag: str, parent: Node | None, named: bool = False):
+        self.tag, self.parent, self.items, self.named = tag, parent, [], named
         self.letters = self.tags = self.link_letters = self.link_tags = 0
         self.density = 0.0
 
@@ -64,8 +76,8 @@ class Node:
         return [x for x in self.items if isinstance(x, Node)]
 
 
-def is_boilerplate(tag: str, attrs: dict[str, str | None], open_tags: list[str]) -> bool:
-    """Whether an element is left out by its kind, role, name or visibility."""
+def never_text(tag: str, attrs: dict[str, str | None], open_tags: list[str]) -> bool:
+    """Whether an element is left out by its kind, role or visibility."""
     if tag in NEVER_TEXT:
         return True
     if tag in ("header", "footer"):
@@ -76,39 +88,46 @@ def is_boilerplate(tag: str, attrs: dict[str, str | None], open_tags: list[str])
         return True
     if "display:none" in (attrs.get("style") or "").replace(" ", "").lower():
         return True
-    if (attrs.get("role") or "").lower() in BOILERPLATE_ROLES:
-        return True
-    names = CAMEL_CASE.sub("-", f"{attrs.get('class') or ''} {attrs.get('id') or ''}").lower()
-    found = BOILERPLATE_NAMES.intersection(WORD_BREAK.split(names))
-    return bool(found & {"comment", "comments"} if tag == "article" else found)
+    return (attrs.get("role") or "").lower() in BOILERPLATE_ROLES
+
+
+def boilerplate_names(attrs: dict[str, str | None]) -> set[str]:
+    """The listed names that an element's classes and id consist of."""
+    found = set()
+    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+        words = {w for w in WORD_BREAK.split(CAMEL_CASE.sub("-", name).lower()) if w and not w[0].isdigit()}
+        if words <= BOILERPLATE_NAMES | NEUTRAL_NAMES:
+            found |= words & BOILERPLATE_NAMES
+    return found
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the tree of the elements that may hold article text."""
+    """Builds the tree of a page's elements, without the text of those that are never article text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
         self.open = ["html"]
-        self.skipped: list[str] = []
+        self.skipped_from = 0  # how deep the outermost element left out is; 0 for none
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.append(tag)
-            return
+        if "head" in self.open and tag not in HEAD_ELEMENTS:
+            self.close_to(self.open.index("head"))
         if tag in VOID:
             if tag in ("br", "hr"):
-                self.at.items.append(" ")
+                self.handle_data(" ")
             return
         if tag not in INLINE:
             self.close_implied(tag)
-        if is_boilerplate(tag, dict(attrs), self.open):
-            self.at.items.append(" ")
-            self.skipped.append(tag)
-            return
-        node = Node(tag, self.at)
-        self.at.items.append(node)
+        known = dict(attrs)
+        names = boilerplate_names(known) if known and tag not in ("html", "body", "main") else set()
+        comments = bool(names & {"comment", "comments", "commentlist"})
+        node = Node(tag, self.at, named=bool(names) and tag != "article")
+        if self.skipped_from or comments or never_text(tag, known, self.open):
+            self.handle_data(" ")
+            self.skipped_from = self.skipped_from or len(self.open)
+        else:
+            self.at.items.append(node)
         self.at = node
         self.open.append(tag)
 
@@ -125,25 +144,40 @@ class TreeBuilder(HTMLParser):
         while len(self.open) > depth:
             self.open.pop()
             self.at = self.at.parent or self.root
+        if depth <= self.skipped_from:
+            self.skipped_from = 0
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
-            elif tag in ("body", "html"):
-                self.skipped.clear()
-            return
         if tag in self.open[1:]:
             self.close_to(len(self.open) - 1 - self.open[::-1].index(tag))
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.skipped_from:
             self.at.items.append(data)
 
 
+def without_boilerplate(root: Node) -> None:
+    """Take out the elements whose names say that they are no article text, unless they hold the article."""
+    order = [root]
+    for node in order:
+        order.extend(node.children())
+    if not any(node.named for node in order):
+        return
+    letters, holds_article = {}, {}
+    for node in reversed(order):
+        inner = node.children()
+        letters[id(node)] = sum(len(x) for x in node.items if isinstance(x, str)) + sum(letters[id(n)] for n in inner)
+        holds_article[id(node)] = node.tag in ("article", "main", "h1") or any(holds_article[id(n)] for n in inner)
+    marked = holds_article[id(root)]
+    for node in order:
+        held = holds_article[id(node)] if marked else letters[id(node)] > MOST_TEXT * letters[id(root)]
+        if node.named and not held:
+            node.parent.items[node.parent.items.index(node)] = " "
+
+
 def measure(root: Node) -> list[Node]:
     """Fill in every node's figures and density; gives the nodes, parents first."""
     order = [root]
@@ -177,6 +211,7 @@ def composite_density(node: Node, page_links: float) -> float:
 
 def article_parts(root: Node) -> list[Node | str]:
     """The subtrees and loose texts that hold the article, in page order."""
+    without_boilerplate(root)
     order = measure(root)
     if not root.letters:
         return []
@@ -188,6 +223,7 @@ def article_parts(root: Node) -> list[Node | str]:
         node = node.parent
     whole = next((n for n in reversed(path) if n.tag in ("article", "main")), None)
     threshold = min(n.density for n in path)
+    beside = (whole or best).parent
     found: list[Node | str] = []
     waiting: list[Node | str] = [root]
     while waiting:
@@ -199,7 +235,9 @@ def article_parts(root: Node) -> list[Node | str]:
             found.append(node)
         elif node in path:
             waiting.extend(reversed(node.items))
-        elif node.density >= threshold and node.letters > node.link_letters:
+        elif node.letters > node.link_letters and node.density >= threshold:
+            found.append(node)
+        elif node.parent is beside and node.tag in TEXT_BLOCKS and node.letters > 2 * node.link_letters:
             found.append(node)
     return found
 

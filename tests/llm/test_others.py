@@ -29,6 +29,32 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+LONG = "Plain words that make up the story of this page, one after another, for a good while."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='content no-sidebar'><p>{0}</p><p>{0}</p></div>",
+        "<body><div class='elementor-widget'><p>{0}</p></div><div class='elementor-widget'><p>{0}</p></div>",
+        "<body><div class='header-fixed'><p>{0}</p><p>{0}</p></div>",
+        "<body><div class='header'><h1>{0}</h1><p>{0}</p></div>",
+        "<html><head><title>t</title><body><p>{0}</p><p>{0}</p>",
+        "<html><head><title>t</title><p>{0}</p><p>{0}</p>",
+        "<body><div><p class='notice'>We use cookies.<p>{0}</p><p>{0}</p></div>",
+        "<body><ul><li class='ad'>Buy this<li>{0}<li>{0}</ul>",
+        "<body><div class='site-footer'>Imprint</div><div><p>{0}</p><p>{0}</p></div><div class='adSlot-300'>Buy</div>",
+    ],
+)
+def test_wrappers_and_unclosed_elements_keep_the_article(page):
+    assert html_text.main_text(page.format(LONG)) == f"{LONG} {LONG}"
+
+
+def test_short_paragraphs_beside_the_densest_block_stay():
+    page = f"<body><div><h2>Title</h2><p>Short.</p><div><p>{LONG}</p><p>{LONG}</p></div><p>End.</p></div><p><a>Home</a></p>"
+    assert html_text.main_text(page) == f"Title Short. {LONG} {LONG} End."
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = {1: "<p>é</p>", 2: None, 3: "<p>é</p>", 4: "x" * 200_000, 5: "", 6: "only"}
     pages = spark.createDataFrame([(i, None if i == 6 else f"http://a/{i}", h) for i, h in html.items()], "page_id long, url string, html string")
