@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,3 +56,15 @@ def stage(spark: SparkSession, df: DataFrame, label: str, path: str | None = Non
     target = path or run_dir(spark, f"stage/{label}")
     df.write.mode("overwrite").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Delete the shuffle files of steps that are done with.
+
+    Spark deletes them once the driver has cleared the step from its memory, which a driver with little to do
+    puts off until disks are full. The step's plan goes in a first pass and what it held in a second.
+    """
+    gc.collect()
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
