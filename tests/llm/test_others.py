@@ -130,6 +130,41 @@ def test_long_conversations_are_repaired_in_parts(spark, monkeypatch):
     assert chat.format_conversations(spark, table.limit(0)).count() == 0
 
 
+def links_by_all_pairs(vectors):
+    """Each vector's number of links and the smallest number that they lead to."""
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= near_vectors.COSINE
+    component = np.arange(len(vectors))
+    while True:
+        least = np.where(linked, component, len(vectors)).min(axis=1)
+        if (least == component).all():
+            return {i: (int(linked[i].sum()) - 1, int(component[i])) for i in range(len(vectors))}
+        component = least
+
+
+def test_loose_groups_are_counted_without_their_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    rows = draw.standard_normal((3000, 64))
+    rows[:2400] = rows[0] + 0.215 * np.linalg.norm(rows[0]) / 8 * draw.standard_normal((2400, 64))
+    rows[2400:2500] = rows[:100] + 0.02 * draw.standard_normal((100, 64))  # close copies of some members
+    vectors = rows.astype(np.float32).astype(float).tolist()
+    stored = {}
+
+    def stage(spark, df, label):
+        stored[label] = near_stage(spark, df, label)
+        return stored[label]
+
+    near_stage = near_vectors.stage
+    monkeypatch.setattr(near_vectors, "stage", stage)
+    frame = spark.createDataFrame([*enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = near_vectors.near_duplicate_vectors(spark, frame).collect()
+    want = links_by_all_pairs(vectors)
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == want
+    pairs = sum(n for n, _ in want.values())
+    assert pairs > 3_000_000
+    assert stored["graph"].count() < pairs / 50 and stored["neighbour_lists"].count() < pairs / 50
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(5)
     rows = draw.standard_normal((260, 24))
@@ -137,12 +172,7 @@ def test_vector_links_equal_all_pairs(spark):
     for i in range(180, 240, 2):
         rows[i + 1] = rows[i] + 0.33 * draw.standard_normal(24)  # pairs around the threshold
     vectors = rows.astype(np.float32).astype(float).tolist()
-    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = unit @ unit.T >= near_vectors.COSINE
-    component = np.arange(len(rows))
-    for a, b in zip(*np.nonzero(linked), strict=True):
-        component[component == max(component[a], component[b])] = min(component[a], component[b])
-    want = {i: (int(linked[i].sum()) - 1, int(component[i])) for i in range(len(rows))}
+    want = links_by_all_pairs(vectors)
     odd = [None, [], [0.0] * 24, [None, *[1.0] * 23], [float("nan")] * 24, [float("inf")] * 24, [1.0, 2.0]]
     want |= {1000 + i: (0, 1000 + i) for i in range(len(odd))}
     table = [*enumerate(vectors), *((1000 + i, v) for i, v in enumerate(odd))]
