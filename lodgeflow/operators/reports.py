@@ -154,6 +154,35 @@ def population_growth(population: DataFrame) -> DataFrame:
     )
 
 
+def population_as_of(facts: DataFrame, population: DataFrame) -> DataFrame:
+    """Full-year total-market figures with the last population known by then, and its year.
+
+    Population figures come late, so recent years have none of their own. The computed full-year figure comes
+    before the supplied one. Of several populations for a year the largest stands; unknown ones are passed over.
+    Figures before the first known population have none. Windows hold one destination's years, not its rows.
+    """
+    label = (
+        F.when(F.col("definition").startswith("N"), F.lit(POPULATION_LABELS[0]))
+        .when(F.col("definition").startswith("A"), F.lit(POPULATION_LABELS[1]))
+    )
+    computed, supplied = (F.max(F.when(F.col("month") == m, F.col("value"))) for m in (FULL_YEAR_MONTH, ANNUAL_MONTH))
+    totals = facts.filter(F.col("month").isin(ANNUAL_MONTH, FULL_YEAR_MONTH) & (F.col("market") == TOTAL_MARKET))
+    totals = totals.groupBy("destination", "definition", "year").agg(F.coalesce(computed, supplied).alias("value"))
+    totals = totals.withColumn("label", label)
+    key = ["destination", "label", "year"]
+    known = population.select("destination", F.col("definition").alias("label"), "year", "population")
+    asked = totals.select(*key, F.lit(None).cast("long").alias("population"))
+    years = known.unionAll(asked).groupBy(*key).agg(F.max("population").alias("population"))
+    figure = F.when(F.col("population").isNotNull(), F.struct("population", F.col("year").alias("population_year")))
+    so_far = Window.partitionBy("destination", "label").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    latest = years.select(*key, F.last(figure, ignorenulls=True).over(so_far).alias("latest"))
+    per_capita = F.when(F.col("latest.population") != 0, F.col("value") / F.col("latest.population"))
+    return totals.join(latest, key, "left").select(
+        "destination", "definition", "year", "value", "latest.population", "latest.population_year",
+        per_capita.alias("per_capita"),
+    )
+
+
 def full_year_bed_nights(facts: DataFrame) -> DataFrame:
     """The total market's bed nights per year, definition and destination.
 

@@ -21,6 +21,13 @@ def bed_nights_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def population_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored full-year figure per resident, by the last population known for that year."""
+    return reports.population_as_of(
+        _facts(spark, tables_dir), read_table(spark, tables_dir, "population_history")
+    )
+
+
 def year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored monthly figure against the same month a year earlier."""
     return reports.year_over_year(_facts(spark, tables_dir))

@@ -101,6 +101,27 @@ FROM p c LEFT JOIN p q
   ON q.destination = c.destination AND q.definition = c.definition AND q.year = c.year - 1
 """
 
+POPULATION_AS_OF_SQL = """
+WITH f AS (
+  SELECT destination, definition, year,
+         coalesce(max(value) FILTER (month = 99), max(value) FILTER (month = 13)) AS value,
+         CASE WHEN definition LIKE 'N%' THEN 'Bed nights - preferred definition'
+              WHEN definition LIKE 'A%' THEN 'Arrivals - preferred definition' END AS label
+  FROM facts_history
+  WHERE month IN (13, 99) AND market = 'Total foreign and domestic'
+  GROUP BY destination, definition, year
+), p AS (
+  SELECT destination, definition AS label, year, max(population) AS population
+  FROM population_history
+  WHERE population IS NOT NULL
+  GROUP BY ALL
+)
+SELECT f.destination, f.definition, f.year, f.value, p.population, p.year AS population_year,
+       CASE WHEN p.population <> 0 THEN f.value / p.population END AS per_capita
+FROM f ASOF LEFT JOIN p
+  ON f.destination = p.destination AND f.label = p.label AND f.year >= p.year
+"""
+
 DESTINATION_RANKING_SQL = """
 WITH f AS (
   SELECT year, definition, destination,

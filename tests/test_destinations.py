@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodgeflow.operators import history, peers, relabel, spelling, trends
+from lodgeflow.operators import history, peers, relabel, reports as report_operators, spelling, trends
 from lodgeflow.plans import extract, reports
 from lodgeflow.sources.tables import read_table
 from tests.conftest import data_dir
@@ -180,3 +180,22 @@ def test_relabelled_rows_prefer_the_latest_label(spark):
     assert sorted(map(tuple, found.collect())) == expected
     again = relabel.relabel(found, changes, ["destination"], ["destination", "year"])
     assert sorted(map(tuple, again.collect())) == expected
+
+
+def test_population_as_of_takes_the_last_known_figure(spark):
+    total, nights = "Total foreign and domestic", "Bed nights - preferred definition"
+    facts = [("Aa", "NH", total, y, 13, 100 * y) for y in (2018, 2020, 2023)]
+    facts += [("Aa", "NH", total, 2020, 99, 50), ("Aa", "NH", "Domestic", 2021, 13, 7), ("Aa", "X", total, 2020, 13, 1)]
+    facts += [("Bb", "AH", total, 2020, 13, 3), (None, "NH", total, 2020, 13, 4)]
+    known = [("Aa", 2019, nights, 10), ("Aa", 2019, nights, 25), ("Aa", 2021, nights, 0), ("Aa", 2022, nights, None)]
+    frame = spark.createDataFrame(facts, "destination string, definition string, market string, year long, month long, value long")
+    population = spark.createDataFrame(known, "destination string, year long, definition string, population long")
+    found = report_operators.population_as_of(frame, population).collect()
+    assert {(r.destination, r.definition, r.year): tuple(r)[3:] for r in found} == {
+        ("Aa", "NH", 2018): (201800, None, None, None),
+        ("Aa", "NH", 2020): (50, 25, 2019, 2.0),
+        ("Aa", "NH", 2023): (202300, 0, 2021, None),
+        ("Aa", "X", 2020): (1, None, None, None),
+        ("Bb", "AH", 2020): (3, None, None, None),
+        (None, "NH", 2020): (4, None, None, None),
+    }

@@ -94,6 +94,7 @@ CASES = [
     (reports.tier_changes, reports_sql.TIER_CHANGES_SQL),
     (reports.seasonal_shares, reports_sql.SEASONAL_SHARES_SQL),
     (reports.population_growth, reports_sql.POPULATION_GROWTH_SQL),
+    (reports.population_as_of, reports_sql.POPULATION_AS_OF_SQL),
 ]
 
 
