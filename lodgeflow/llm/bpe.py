@@ -21,6 +21,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,10 @@ from pyspark.sql import DataFrame
 
 from lodgeflow.llm.batches import slices
 
-#: Texts between white space memoised per Python worker, letters encoded at a time, and symbols
-#: merged in step: they bound the worker's memory, whatever the length of the texts.
-MEMO_WORDS = 300_000
+#: Memory that memoised texts may take in a worker, and what an entry takes besides its text and ids.
+MEMO_BYTES = 64_000_000
+MEMO_ENTRY = 100
+#: Letters encoded at a time, and symbols merged in step: with the memo, they bound a worker's memory.
 SLICE_CHARS = 1_000_000
 LOCKSTEP_SYMBOLS = 200_000
 
@@ -75,6 +77,7 @@ class Vocabulary:
         splits = [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
         self.memo: dict[str, bytes] = {}
+        self.memo_bytes = 0
 
     def pair_keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
         """``rank * n + position`` of each pair that can merge, else ``NEVER``."""
@@ -172,10 +175,12 @@ class Vocabulary:
         """Packed ids of each whole text; works on a few million letters at a time."""
         for part in slices(texts, SLICE_CHARS):
             split = [self.chunks(text) for text in part]
-            if len(self.memo) > MEMO_WORDS:
-                self.memo = {}
+            if self.memo_bytes > MEMO_BYTES:
+                self.memo, self.memo_bytes = {}, 0
             self.memo |= {t: i.to_bytes(4, "little") for t, i in self.special.items()}
-            self.memo |= self.learn(set().union(*split) - self.memo.keys())
+            learnt = self.learn(set().union(*split) - self.memo.keys())
+            self.memo_bytes += sum(getsizeof(chunk) + getsizeof(ids) + MEMO_ENTRY for chunk, ids in learnt.items())
+            self.memo |= learnt
             for chunks in split:
                 yield b"".join([self.memo[c] for c in chunks])
 
@@ -204,7 +209,7 @@ def encode(documents: DataFrame, path: str | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "ids"]
             )
-        known.memo = {}  # the worker may go on with other work, which needs the memory
+        known.memo, known.memo_bytes = {}, 0  # the worker may go on with other work, which needs the memory
 
     source = documents.select("doc_id", "text")
     kind = source.schema["doc_id"].dataType.simpleString()
