@@ -6,7 +6,7 @@ partially aggregated ``distinct``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.constants import (
@@ -19,12 +19,27 @@ from lodgeflow.constants import (
     SECOND_CATEGORY,
     TOTAL_MARKET,
 )
+from lodgeflow.functions import month_bit
+from lodgeflow.session import dealt_by
 
 SERIES = ["destination", "definition", "market", "year"]
 
 
-def _monthly(facts: DataFrame) -> DataFrame:
-    return facts.distinct().filter(F.col("month").between(1, 12))
+def _monthly(facts: DataFrame, *kept: str) -> DataFrame:
+    """Monthly figures with the columns ``kept``, exact repeated rows once, dealt out by destination and definition.
+
+    What follows for a series, its markets or its years needs no further shuffle. The other columns only tell
+    rows apart, so a hash stands for them.
+    """
+    columns = [*SERIES, "month", "value", *kept]
+    others = [part for c in facts.columns if c not in columns for part in (F.col(c), F.col(c).isNull())]
+    rows = facts.filter(F.col("month").between(1, 12)).select(*columns, F.xxhash64(*others).alias("_others"))
+    return dealt_by(rows, "destination", "definition", rows=facts.count()).distinct().drop("_others")
+
+
+def _known(*key: str) -> Column:
+    """True where no part of a key is NULL, as NULL equals nothing."""
+    return F.expr(" AND ".join(f"{c} IS NOT NULL" for c in key))
 
 
 def bed_nights_per_capita(facts: DataFrame, population: DataFrame) -> DataFrame:
@@ -52,12 +67,9 @@ def year_over_year(facts: DataFrame) -> DataFrame:
     """Each monthly figure against the same month of the previous year."""
     key = SERIES + ["month"]
     sums = _monthly(facts).groupBy(*key).agg(F.sum("value").alias("value"))
-    prev = sums.select(
-        *[F.col(c) for c in key if c != "year"],
-        (F.col("year") + 1).alias("year"),
-        F.col("value").alias("prev_value"),
-    )
-    out = sums.join(prev, key, "left")
+    years = Window.partitionBy("destination", "definition", "market", "month").orderBy("year")
+    follows = _known(*key) & (F.lag("year").over(years) == F.col("year") - 1)
+    out = sums.withColumn("prev_value", F.when(follows, F.lag("value").over(years)))
     growth = F.when(
         F.col("value").isNotNull() & (F.col("prev_value") > 0),
         F.col("value") / F.col("prev_value") - 1,
@@ -80,7 +92,7 @@ def market_shares(facts: DataFrame, total_market: str = TOTAL_MARKET) -> DataFra
 def season_totals(facts: DataFrame) -> DataFrame:
     """Totals of each stored series by complete season, with the number of months."""
     names = [name for name, _ in SEASONS]
-    rows = _monthly(facts).filter(F.col("season").isin(names))
+    rows = _monthly(facts, "season").filter(F.col("season").isin(names))
     return rows.groupBy(*SERIES, "season").agg(
         F.sum("value").alias("value"), F.count_distinct("month").alias("months")
     )
