@@ -45,8 +45,9 @@ def plan(df) -> str:
     "job",
     [
         reports.year_over_year,
+        lambda facts: merge.upsert(facts, facts, KEY, ["value"]),
     ],
-    ids=["year_over_year"],
+    ids=["year_over_year", "upsert"],
 )
 def test_stored_facts_are_never_broadcast(facts, job):
     assert "Broadcast" not in plan(job(facts))
