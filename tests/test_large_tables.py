@@ -46,8 +46,9 @@ def plan(df) -> str:
     [
         reports.year_over_year,
         lambda facts: merge.upsert(facts, facts, KEY, ["value"]),
+        lambda facts: merge.merge_changes(facts, facts, KEY),
     ],
-    ids=["year_over_year", "upsert"],
+    ids=["year_over_year", "upsert", "merge_changes"],
 )
 def test_stored_facts_are_never_broadcast(facts, job):
     assert "Broadcast" not in plan(job(facts))
