@@ -47,8 +47,9 @@ def plan(df) -> str:
         reports.year_over_year,
         lambda facts: merge.upsert(facts, facts, KEY, ["value"]),
         lambda facts: merge.merge_changes(facts, facts, KEY),
+        lambda facts: merge.key_conflicts(facts, facts, KEY),
     ],
-    ids=["year_over_year", "upsert", "merge_changes"],
+    ids=["year_over_year", "upsert", "merge_changes", "key_conflicts"],
 )
 def test_stored_facts_are_never_broadcast(facts, job):
     assert "Broadcast" not in plan(job(facts))
