@@ -81,12 +81,10 @@ def market_shares(facts: DataFrame, total_market: str = TOTAL_MARKET) -> DataFra
     """Each source market's share of the supplied all-market total per month."""
     key = ["destination", "definition", "year", "month"]
     sums = _monthly(facts).groupBy(*key, "market").agg(F.sum("value").alias("value"))
-    totals = sums.filter(F.col("market") == total_market).select(*key, F.col("value").alias("total"))
-    markets = sums.filter(F.col("market") != total_market)
+    total = F.max(F.when(F.col("market") == total_market, F.col("value"))).over(Window.partitionBy(*key))
+    markets = sums.withColumn("total", F.when(_known(*key), total)).filter(F.col("market") != total_market)
     share = F.when(F.col("total") > 0, F.col("value") / F.col("total"))
-    return markets.join(totals, key, "left").select(
-        *key, "market", "value", "total", share.alias("share")
-    )
+    return markets.select(*key, "market", "value", "total", share.alias("share"))
 
 
 def season_totals(facts: DataFrame) -> DataFrame:
