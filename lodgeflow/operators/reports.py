@@ -90,9 +90,9 @@ def market_shares(facts: DataFrame, total_market: str = TOTAL_MARKET) -> DataFra
 def season_totals(facts: DataFrame) -> DataFrame:
     """Totals of each stored series by complete season, with the number of months."""
     names = [name for name, _ in SEASONS]
-    rows = _monthly(facts, "season").filter(F.col("season").isin(names))
+    rows = _monthly(facts.filter(F.col("season").isin(names)), "season")
     return rows.groupBy(*SERIES, "season").agg(
-        F.sum("value").alias("value"), F.count_distinct("month").alias("months")
+        F.sum("value").alias("value"), F.bit_count(F.bit_or(month_bit("month"))).cast("bigint").alias("months")
     )
 
 
