@@ -243,36 +243,29 @@ def full_year_estimates(facts: DataFrame) -> DataFrame:
     A series with the months 1 to m is scaled up by the year before, which must be complete. The
     tier follows from the estimate of the total market.
     """
-    monthly = _monthly(facts).groupBy(*SERIES, "month").agg(F.sum("value").alias("value"))
-    series = monthly.filter(F.col("value").isNotNull()).groupBy(*SERIES).agg(
-        F.count("*").alias("months"),
-        F.max("month").alias("_last"),
-        F.sum("value").alias("to_date"),
-        F.sort_array(F.collect_list(F.struct("month", "value"))).alias("_figures"),  # 12 at most
-    )
-    before = series.filter(F.col("months") == 12).select(
-        "destination",
-        "definition",
-        "market",
-        (F.col("year") + 1).alias("year"),
-        F.col("to_date").alias("_whole"),
-        F.col("_figures.value").alias("_values"),
-    )
-    running = series.filter((F.col("months") == F.col("_last")) & (F.col("months") < 12))
-    part = F.aggregate(
-        F.slice("_values", F.lit(1), F.col("months").cast("int")), F.lit(0).cast("bigint"), lambda a, b: a + b
+    figures = [F.sum(F.when(F.col("month") == m, F.col("value"))) for m in range(1, 13)]
+    series = _monthly(facts).groupBy(*SERIES).agg(F.array(*figures).alias("_figures"))
+    total = lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a + F.coalesce(b, F.lit(0)))
+    series = series.withColumn("months", F.size(F.array_compact("_figures")).cast("bigint"))
+    first = lambda values: F.slice(values, F.lit(1), F.col("months").cast("int"))
+    years = Window.partitionBy("destination", "definition", "market").orderBy("year")
+    before = F.lag(F.struct("year", "months", "_figures")).over(years)
+    running = series.withColumn("_before", before).filter(
+        _known(*SERIES)
+        & F.col("months").between(1, 11)
+        & (F.size(F.array_compact(first("_figures"))) == F.col("months"))
+        & (F.col("_before.year") == F.col("year") - 1)
+        & (F.col("_before.months") == 12)
     )
-    estimate = F.try_divide(F.col("to_date").cast("double") * F.col("_whole"), part)
-    estimates = running.join(before, SERIES).select(*SERIES, "months", "to_date", estimate.alias("estimate"))
+    to_date, whole, part = total("_figures"), total("_before._figures"), total(first("_before._figures"))
+    estimate = F.try_divide(to_date.cast("double") * whole, part)
+    estimates = running.select(*SERIES, "months", to_date.alias("to_date"), estimate.alias("estimate"))
     tier = F.when(F.col("estimate") >= PREMIER_THRESHOLD, PREMIER_CATEGORY).when(
         F.col("estimate") < PREMIER_THRESHOLD, SECOND_CATEGORY
     )
-    totals = estimates.filter(F.col("market") == TOTAL_MARKET).select(
-        "destination", "definition", "year", tier.alias("expected_category")
-    )
-    return estimates.join(totals, ["destination", "definition", "year"], "left").select(
-        *SERIES, "months", "to_date", "estimate", "expected_category"
-    )
+    markets = Window.partitionBy("destination", "definition", "year")
+    expected = F.max(F.when(F.col("market") == TOTAL_MARKET, tier)).over(markets)
+    return estimates.withColumn("expected_category", expected)
 
 
 def country_rollup(facts: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def test_stored_facts_are_never_broadcast(facts, job):
 
 
 @pytest.mark.parametrize(
-    "job", [reports.year_over_year, reports.market_shares, reports.season_totals]
+    "job", [reports.year_over_year, reports.market_shares, reports.season_totals, reports.full_year_estimates]
 )
 def test_reports_shuffle_facts_once(facts, job):
     assert re.findall(r"Exchange (\w+)", plan(job(facts))) == ["hashpartitioning"]
