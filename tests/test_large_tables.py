@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from lodgeflow import schemas, session
-from lodgeflow.operators import extract, history, merge, reports
+from lodgeflow.operators import extract, history, merge, reports, trends
 
 FACT = ("Town", "NH", "Total foreign and domestic", 2024, 1, 10, datetime.date(2024, 1, 1), "Second Division City",
         "Winter", "Land", 1.0, 2.0)
@@ -56,7 +56,24 @@ def test_stored_facts_are_never_broadcast(facts, job):
 
 
 @pytest.mark.parametrize(
-    "job", [reports.year_over_year, reports.market_shares, reports.season_totals, reports.full_year_estimates]
+    "job",
+    [
+        reports.year_over_year,
+        reports.market_shares,
+        reports.season_totals,
+        reports.full_year_estimates,
+    ],
 )
 def test_reports_shuffle_facts_once(facts, job):
     assert re.findall(r"Exchange (\w+)", plan(job(facts))) == ["hashpartitioning"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        extract.latest_raw_rows,
+    ],
+    ids=["latest_raw_rows"],
+)
+def test_extract_rows_are_shuffled_once(raw, job):
+    assert re.findall(r"Exchange (\w+)", plan(job(raw))) == ["hashpartitioning"]
