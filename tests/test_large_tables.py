@@ -72,9 +72,10 @@ def test_reports_shuffle_facts_once(facts, job):
     "job",
     [
         extract.latest_raw_rows,
+        extract.duplicate_raw_keys,
         lambda raw: extract.annual_vs_months(extract.latest_raw_rows(raw)),
     ],
-    ids=["latest_raw_rows", "annual_vs_months"],
+    ids=["latest_raw_rows", "duplicate_raw_keys", "annual_vs_months"],
 )
 def test_extract_rows_are_shuffled_once(raw, job):
     assert re.findall(r"Exchange (\w+)", plan(job(raw))) == ["hashpartitioning"]
