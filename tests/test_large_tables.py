@@ -74,8 +74,9 @@ def test_reports_shuffle_facts_once(facts, job):
         extract.latest_raw_rows,
         extract.duplicate_raw_keys,
         lambda raw: extract.annual_vs_months(extract.latest_raw_rows(raw)),
+        history.figure_versions,
     ],
-    ids=["latest_raw_rows", "duplicate_raw_keys", "annual_vs_months"],
+    ids=["latest_raw_rows", "duplicate_raw_keys", "annual_vs_months", "figure_versions"],
 )
 def test_extract_rows_are_shuffled_once(raw, job):
     assert re.findall(r"Exchange (\w+)", plan(job(raw))) == ["hashpartitioning"]
