@@ -69,9 +69,9 @@ def level_shifts(facts: DataFrame, total_market: str = TOTAL_MARKET) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for row in batch.to_pylist():
-                periods = np.array([f["period"] for f in row["figures"]])
-                logs = np.log([f["value"] for f in row["figures"]])
+            for destination, definition, figures in zip(*map(batch.column, [*key, "figures"]), strict=True):
+                periods, values = (figures.values.field(c).to_numpy() for c in ("period", "value"))
+                logs = np.log(values)
                 months = periods % 12
                 means = np.bincount(months, logs, 12) / np.maximum(1, np.bincount(months, minlength=12))
                 levels = logs - means[months]
@@ -80,7 +80,7 @@ def level_shifts(facts: DataFrame, total_market: str = TOTAL_MARKET) -> DataFram
                 for at, before, after in zip(starts[1:], parts[:-1], parts[1:], strict=True):
                     year, month = divmod(int(periods[at]), 12)
                     change = float(np.expm1(after.mean() - before.mean()))
-                    found.append((row["destination"], row["definition"], year, month + 1, len(before), len(after), change))
+                    found.append((destination.as_py(), definition.as_py(), year, month + 1, len(before), len(after), change))
             columns = [*zip(*found, strict=True)] or [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
