@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.constants import TOTAL_MARKET
+from lodgeflow.session import dealt_by
 
 #: A level holds for so many figures at least, and each change must lower the squared errors by more than this.
 LEAST_FIGURES = 6
@@ -120,6 +121,7 @@ def unbroken_series(facts: DataFrame) -> DataFrame:
     """Every stored series' ``values`` up to its ``last`` period, from its last gap on."""
     key = ["destination", "definition", "market"]
     rows = facts.filter(F.col("month").between(1, 12) & (F.col("value") > 0))
+    rows = dealt_by(rows.select(*key, "year", "month", "value"), *key, rows=facts.count())
     monthly = rows.groupBy(*key, "year", "month").agg(F.max("value").cast("double").alias("value"))
     series = ordered_figures(monthly, key).withColumn("last", F.element_at("figures", -1)["period"])
     gaps_after = F.col("last") - F.size("figures") + 1  # period less place is as high only without later gaps

@@ -107,7 +107,7 @@ def missing_month_forecast(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or run_dir(spark, "missing_month_forecast")
     series = stage(spark, trends.unbroken_series(_facts(spark, tables_dir)), "unbroken_series")
-    tried = trends.held_out(series)
+    tried = stage(spark, trends.held_out(series), "tried_forecasts")
     errors = trends.likely_errors(tried)
     stage(spark, trends.forecast_quality(tried, errors), "held_out_error", f"{out_dir}/held_out_error")
     return trends.forecasts(series, errors)

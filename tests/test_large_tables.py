@@ -62,6 +62,7 @@ def test_stored_facts_are_never_broadcast(facts, job):
         reports.market_shares,
         reports.season_totals,
         reports.full_year_estimates,
+        trends.unbroken_series,
     ],
 )
 def test_reports_shuffle_facts_once(facts, job):
