@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from lodgeflow import schemas, session
-from lodgeflow.operators import extract, history, merge, reports, trends
+from lodgeflow.operators import extract, history, merge, reports, series, trends
 
 FACT = ("Town", "NH", "Total foreign and domestic", 2024, 1, 10, datetime.date(2024, 1, 1), "Second Division City",
         "Winter", "Land", 1.0, 2.0)
@@ -81,3 +81,16 @@ def test_reports_shuffle_facts_once(facts, job):
 )
 def test_extract_rows_are_shuffled_once(raw, job):
     assert re.findall(r"Exchange (\w+)", plan(job(raw))) == ["hashpartitioning"]
+
+
+def valid_or_annual(raw):
+    split = series.split_grain(series.coerce_types(series.period_date(raw)))
+    valid = series.contiguous_months(series.positive_values(split), 1)
+    return series.union_grains(valid, series.annual_fallback(split, valid, 1))
+
+
+@pytest.mark.parametrize("job", [series.build_facts, valid_or_annual])
+def test_fact_rows_go_to_tasks_by_their_number(raw, job):
+    """Two tasks for one row here; the session's number of partitions is another one."""
+    by_series = re.findall(r"Exchange hashpartitioning\(destination.*market.*, (\d+)\)", plan(job(raw)))
+    assert set(by_series) == {"2"}
