@@ -94,3 +94,9 @@ def test_fact_rows_go_to_tasks_by_their_number(raw, job):
     """Spark merges the tasks of shuffles that it adds by itself, going by their packed size."""
     by_series = re.findall(r"Exchange hashpartitioning\(destination.*market.*\), (\w+)", plan(job(raw)))
     assert set(by_series) == {"REPARTITION_BY_NUM"}
+
+
+def test_annual_figures_are_compared_in_one_aggregation(raw):
+    """Each further one would hold all figures of a task in memory once more."""
+    aggregates = plan(extract.annual_vs_months(raw)).count("HashAggregate")
+    assert aggregates == 2  # before and after the shuffle
