@@ -96,6 +96,20 @@ def test_fact_rows_go_to_tasks_by_their_number(raw, job):
     assert set(by_series) == {"REPARTITION_BY_NUM"}
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda facts: merge.upsert(facts, facts, KEY, ["value"]),
+        lambda facts: merge.merge_changes(facts, facts, KEY),
+        lambda facts: merge.key_conflicts(facts, facts, KEY),
+        lambda facts: merge.marked(facts, facts.select(KEY), KEY, "found"),
+    ],
+    ids=["upsert", "merge_changes", "key_conflicts", "marked"],
+)
+def test_merged_rows_go_to_tasks_by_their_number(facts, job):
+    assert set(re.findall(r"Exchange hashpartitioning\(.*\), (\w+)", plan(job(facts)))) == {"REPARTITION_BY_NUM"}
+
+
 def test_annual_figures_are_compared_in_one_aggregation(raw):
     """Each further one would hold all figures of a task in memory once more."""
     aggregates = plan(extract.annual_vs_months(raw)).count("HashAggregate")
