@@ -168,3 +168,9 @@ def test_duplicate_cache_key_is_refused(spark, tmp_path):
     )
     with pytest.raises(ValueError):
         scan_geo_cache(spark, str(path))
+
+
+def test_rows_of_listed_keys_are_marked_whole(spark):
+    source = _facts(spark, [_fact(1, 5), _fact(1, 6), _fact(2, 7), (*_fact(1, 8)[:1], None, *_fact(1, 8)[2:])])
+    marked = merge.marked(source, _facts(spark, [_fact(1, 0)]).select(KEY), KEY, "found")
+    assert sorted((r["value"], r["found"]) for r in marked.collect()) == [(5, True), (6, True), (7, False), (8, False)]
