@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from lodgeflow import schemas, session
-from lodgeflow.operators import extract, history, merge, reports, series, trends
+from lodgeflow.operators import codes, extract, geo, history, merge, reports, series, trends
 
 FACT = ("Town", "NH", "Total foreign and domestic", 2024, 1, 10, datetime.date(2024, 1, 1), "Second Division City",
         "Winter", "Land", 1.0, 2.0)
@@ -114,3 +114,29 @@ def test_annual_figures_are_compared_in_one_aggregation(raw):
     """Each further one would hold all figures of a task in memory once more."""
     aggregates = plan(extract.annual_vs_months(raw)).count("HashAggregate")
     assert aggregates == 2  # before and after the shuffle
+
+
+@pytest.fixture
+def code_list(spark):
+    """Codes made up for the test."""
+    return spark.createDataFrame([("T", "Town"), ("TOT", "Total")], "code string, label string")
+
+
+@pytest.mark.parametrize("job", [codes.decode_labels, codes.known_codes, extract.validate_raw])
+def test_rows_are_not_sorted_to_look_up_codes(raw, code_list, monkeypatch, job):
+    assert plan(job(raw, code_list, code_list)).count("BroadcastHashJoin") == 2
+    monkeypatch.setattr(session, "LOOKUP_ROWS", 1)
+    many = plan(job(raw, code_list, code_list))
+    assert "ShuffledHashJoin" in many and "SortMergeJoin" not in many
+
+
+def test_facts_are_not_sorted_to_locate_them(facts):
+    bare = facts.drop(*geo.LOCATION)
+    joins = re.findall(r"(\w+Join) .*LeftOuter", plan(geo.geo_backfill(bare, facts, facts)))
+    assert joins == ["ShuffledHashJoin"]
+
+
+def test_rows_to_deal_out_are_read_in_small_pieces(spark, facts):
+    spark.conf.unset(session.SCAN_BYTES_CONF)
+    session.dealt_by(facts, "destination")
+    assert spark.conf.get(session.SCAN_BYTES_CONF) == "4m"
