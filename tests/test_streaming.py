@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -112,3 +113,16 @@ def test_emptied_bucket_and_stopped_batch(spark, tmp_path):
     assert state.Store(spark, root).read("t", schema).count() == 0
     assert state.Store(spark, root).known("t") == [3]
     assert state.Store(spark, root, 1).read("t", schema).count() == 2  # a replay starts from here
+
+
+def test_stored_facts_are_not_sorted_to_find_touched_labels(spark, sf0001, tmp_path, monkeypatch):
+    plans, replace = {}, state.Store.replace
+
+    def noted(store, table, rows, buckets):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        replace(store, table, rows, buckets)
+
+    monkeypatch.setattr(state.Store, "replace", noted)
+    stream_facts.stream_refresh_facts(spark, sf0001, str(tmp_path / "out"))
+    joins = re.findall(r"(\w+Join) .*Left(?:Anti|Semi)", plans["facts"])
+    assert set(joins) == {"ShuffledHashJoin"}
